@@ -169,3 +169,115 @@ __all__ = [
     "seen_ids_from_published",
     "taken_time_order",
 ]
+
+
+# Reference SQL (DuckDB) over the same tables, one view per table, stating
+# what the jobs above return. Shared first steps: decode, parse, event time.
+EVENTS_CTE_SQL = """
+decoded AS (
+  SELECT msg_partition, msg_offset, msg_time, decode(payload) AS json_str FROM photo_messages
+), checked AS (
+  SELECT *, CASE WHEN json_valid(json_str) THEN json_str END AS valid_json FROM decoded
+), objects AS (
+  SELECT *, CASE WHEN json_type(valid_json) = 'OBJECT' THEN valid_json END AS obj FROM checked
+), events AS (
+  SELECT msg_partition, msg_offset, msg_time, json_str,
+         json_extract_string(obj, '$.photo_id') AS photo_id,
+         json_extract_string(obj, '$.owner') AS owner,
+         json_extract_string(obj, '$.tags') AS tags,
+         json_extract_string(obj, '$.lat') AS lat,
+         json_extract_string(obj, '$.lon') AS lon,
+         json_extract_string(obj, '$.date_taken') AS date_taken,
+         obj IS NOT NULL AS is_object
+  FROM objects
+), timed AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(date_taken, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(date_taken, '%Y-%m-%d %H:%M:%S') END AS event_time
+  FROM events
+)"""
+
+PARSED_EVENTS_SQL = f"""WITH {EVENTS_CTE_SQL}
+SELECT msg_partition, msg_offset, photo_id, owner, tags, lat, lon, date_taken FROM timed"""
+
+TAKEN_TIMES_SQL = f"""WITH {EVENTS_CTE_SQL}
+SELECT msg_partition, msg_offset, date_taken, event_time FROM timed"""
+
+TAG_TOKENS_SQL = f"""WITH {EVENTS_CTE_SQL}, split AS (
+  SELECT msg_partition, msg_offset, string_split(tags, ' ') AS parts FROM timed WHERE tags IS NOT NULL
+)
+SELECT msg_partition, msg_offset, CAST(i - 1 AS INTEGER) AS token_pos, parts[i] AS tag
+FROM split, range(1, len(parts) + 1) r(i)"""
+
+WINDOW_ASSIGNMENT_SQL = f"""WITH {EVENTS_CTE_SQL}, secs AS (
+  SELECT msg_partition, msg_offset, CAST(epoch(event_time) AS BIGINT) AS t FROM timed
+  WHERE event_time IS NOT NULL
+)
+SELECT msg_partition, msg_offset,
+       make_timestamp((t - ((t % 5) + 5) % 5 - 5 * i) * 1000000) AS window_start,
+       make_timestamp((t - ((t % 5) + 5) % 5 - 5 * i + 60) * 1000000) AS window_end
+FROM secs, range(12) r(i)"""
+
+
+def window_counts_sql(length_s: int, slide_s: int, extra_filter: str = "TRUE", with_text: bool = False) -> str:
+    """Token counts per epoch-aligned window of ``length_s`` sliding by ``slide_s``."""
+    copies = length_s // slide_s
+    text = (
+        ", strftime(make_timestamp(ws * 1000000), '%Y-%m-%d %H:%M:%S') AS window_start"
+        ", strftime(make_timestamp((ws + {0}) * 1000000), '%Y-%m-%d %H:%M:%S') AS window_end".format(length_s)
+        if with_text else ""
+    )
+    return f"""WITH {EVENTS_CTE_SQL}, tokens AS (
+  SELECT lat, lon, unnest(string_split(tags, ' ')) AS tag, CAST(epoch(event_time) AS BIGINT) AS t
+  FROM timed WHERE event_time IS NOT NULL AND tags IS NOT NULL
+), counts AS (
+  SELECT t - ((t % {slide_s}) + {slide_s}) % {slide_s} - {slide_s} * i AS ws, lat, lon, tag,
+         CAST(count(*) AS BIGINT) AS tag_count
+  FROM tokens, range({copies}) r(i) WHERE {extra_filter}
+  GROUP BY ALL
+)
+SELECT {{'start': make_timestamp(ws * 1000000), 'end': make_timestamp((ws + {length_s}) * 1000000)}} AS window,
+       lat, lon, tag, tag_count{text}
+FROM counts"""
+
+
+SLIDING_TAG_COUNTS_SQL = window_counts_sql(60, 5)
+TUMBLING_TAG_COUNTS_SQL = window_counts_sql(60, 60)
+TEN_MINUTE_TAG_COUNTS_SQL = window_counts_sql(600, 120)
+NONEMPTY_TAG_COUNTS_SQL = window_counts_sql(60, 5, extra_filter="tag <> ''")
+
+TOP_TAGS_FROM_MESSAGES_SQL = f"""WITH c AS ({window_counts_sql(60, 5, with_text=True)})
+SELECT window_start, lat, lon, tag, tag_count FROM c
+QUALIFY row_number() OVER (PARTITION BY window_start, lat, lon ORDER BY tag_count DESC, tag) <= 5"""
+
+BACKFILL_COUNTS_SQL = f"""WITH {EVENTS_CTE_SQL}, first_copy AS (
+  SELECT * FROM timed WHERE photo_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY photo_id ORDER BY msg_time, msg_partition, msg_offset) = 1
+), tokens AS (
+  SELECT lat, lon, unnest(string_split(tags, ' ')) AS tag, CAST(epoch(event_time) AS BIGINT) AS t
+  FROM first_copy WHERE event_time IS NOT NULL AND tags IS NOT NULL
+), counts AS (
+  SELECT t - ((t % 5) + 5) % 5 - 5 * i AS ws, lat, lon, tag, CAST(count(*) AS BIGINT) AS tag_count
+  FROM tokens, range(12) r(i) GROUP BY ALL
+)
+SELECT {{'start': make_timestamp(ws * 1000000), 'end': make_timestamp((ws + 60) * 1000000)}} AS window,
+       lat, lon, tag, tag_count,
+       strftime(make_timestamp(ws * 1000000), '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime(make_timestamp((ws + 60) * 1000000), '%Y-%m-%d %H:%M:%S') AS window_end
+FROM counts"""
+
+QUARANTINED_MESSAGES_SQL = f"""WITH {EVENTS_CTE_SQL}
+SELECT msg_partition, msg_offset,
+       CASE WHEN NOT is_object THEN 'unparsable' WHEN photo_id IS NULL THEN 'no photo_id'
+            ELSE 'bad date_taken' END AS reason,
+       json_str
+FROM timed WHERE NOT is_object OR photo_id IS NULL OR event_time IS NULL"""
+
+SEEN_IDS_FROM_TOPIC_SQL = f"""WITH {EVENTS_CTE_SQL}
+SELECT photo_id, min(msg_time) AS first_offset_time, CAST(count(*) AS BIGINT) AS copies
+FROM timed WHERE photo_id IS NOT NULL GROUP BY photo_id"""
+
+TAKEN_TIME_ORDER_SQL = f"""WITH {EVENTS_CTE_SQL}
+SELECT CAST(row_number() OVER (ORDER BY event_time, photo_id NULLS LAST, msg_partition, msg_offset) AS BIGINT) AS seq,
+       msg_partition, msg_offset, photo_id, event_time
+FROM timed WHERE event_time IS NOT NULL"""

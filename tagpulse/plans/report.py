@@ -84,3 +84,27 @@ __all__ = [
     "report_csv_readback",
     "window_bound_labels",
 ]
+
+
+# Reference SQL (DuckDB) over the ``window_counts`` view. Ties in count and
+# tag may swap ranks; the rows they produce are alike either way.
+RANKED_COUNTS_SQL = """
+SELECT window_start, lat, lon, tag, tag_count,
+       CAST(row_number() OVER (PARTITION BY window_start, lat, lon ORDER BY tag_count DESC, tag) AS INTEGER) AS rank
+FROM window_counts"""
+
+TOP_FIVE_REPORT_SQL = f"""
+SELECT window_start, lat, lon, tag, tag_count FROM ({RANKED_COUNTS_SQL}) WHERE rank <= 5"""
+
+ORDERED_REPORT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY lat NULLS FIRST, lon NULLS FIRST, window_start DESC, rank) AS BIGINT) AS seq,
+       window_start, lat, lon, tag, tag_count, rank
+FROM ({RANKED_COUNTS_SQL}) WHERE rank <= 5"""
+
+REPORT_PREVIEW_SQL = f"SELECT * FROM ({ORDERED_REPORT_SQL}) WHERE seq <= 20"
+
+WINDOW_BOUND_LABELS_SQL = """
+SELECT "window", lat, lon, tag, tag_count,
+       strftime("window"."start", '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime("window"."end", '%Y-%m-%d %H:%M:%S') AS window_end
+FROM window_counts"""

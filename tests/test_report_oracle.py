@@ -1,0 +1,26 @@
+"""Report jobs over stored window counts against their DuckDB reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from tagpulse.plans import report as r
+from tests.conftest import assert_same_rows, data_dir, duck_over
+
+FOLDERS = ["sf0.01", "odd"]
+
+CASES = [
+    (r.rank_window_tags, r.RANKED_COUNTS_SQL),
+    (r.top_tags_report, r.TOP_FIVE_REPORT_SQL),
+    (r.ordered_report, r.ORDERED_REPORT_SQL),
+    (r.report_preview, r.REPORT_PREVIEW_SQL),
+    (r.report_csv_readback, r.TOP_FIVE_REPORT_SQL),
+    (r.window_bound_labels, r.WINDOW_BOUND_LABELS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, folder, job, sql):
+    tables = data_dir(folder)
+    assert_same_rows(job(spark, tables), duck_over(tables), sql)
