@@ -333,3 +333,230 @@ __all__ = [
     "ingest_poll_rounds",
     "pages_to_top_tags",
 ]
+
+
+# Reference SQL (DuckDB) over the ingest tables, one view per table, stating
+# what the jobs above return. Shared first steps: distinct pages, parse,
+# status, items, area labels, cursors and the tests each item must pass.
+_TIME_SQL = (
+    "CASE WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+    "THEN try_strptime({0}, '%Y-%m-%d %H:%M:%S') END"
+)
+
+PAGES_CTE_SQL = f"""
+landed AS (
+  SELECT * FROM search_pages QUALIFY row_number() OVER (PARTITION BY page_id) = 1
+), checked AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body END AS valid_json FROM landed
+), objects AS (
+  SELECT *, CASE WHEN json_type(valid_json) = 'OBJECT' THEN valid_json END AS obj FROM checked
+), parsed AS (
+  SELECT page_id, area_id, fetched_at, obj,
+         json_extract_string(obj, '$.stat') AS stat,
+         CASE WHEN json_type(obj, '$.code') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(obj, '$.code') AS INTEGER) END AS code
+  FROM objects
+), routed AS (
+  SELECT *,
+         CASE WHEN obj IS NULL THEN 'malformed'
+              WHEN stat IS DISTINCT FROM 'fail' THEN 'ok'
+              WHEN code IN (10, 105, 106) THEN 'retryable'
+              WHEN code IN (100, 111, 112, 114, 115, 116) THEN 'fatal'
+              ELSE 'unhandled' END AS status
+  FROM parsed
+), arrays AS (
+  SELECT page_id, area_id, fetched_at, json_extract(obj, '$.photos.photo[*]') AS arr
+  FROM routed WHERE status = 'ok' AND json_type(obj, '$.photos.photo') = 'ARRAY'
+), raw_items AS (
+  SELECT page_id, area_id, fetched_at, CAST(i - 1 AS INTEGER) AS pos, arr[i] AS item
+  FROM arrays, range(1, len(arr) + 1) r(i)
+), flat AS (
+  SELECT page_id, area_id, fetched_at, pos, item,
+         json_extract_string(item, '$.id') AS id,
+         json_extract_string(item, '$.owner') AS owner,
+         json_extract_string(item, '$.tags') AS tags,
+         json_extract_string(item, '$.datetaken') AS datetaken,
+         json_extract_string(item, '$.latitude') AS latitude,
+         json_extract_string(item, '$.longitude') AS longitude,
+         json_extract_string(item, '$.context') AS context,
+         json_exists(item, '$.tags') AS has_tags
+  FROM raw_items
+), cursors AS (
+  SELECT a.area_id,
+         COALESCE(c.stored, {_TIME_SQL.format("regexp_replace(a.default_min_taken, '^\\s+|\\s+$', '', 'g')")}) AS cursor_time,
+         CASE WHEN c.stored IS NOT NULL THEN 'stored' ELSE 'default' END AS source
+  FROM search_areas a LEFT JOIN (
+    SELECT area_id, {_TIME_SQL.format("regexp_replace(min_taken_date, '^\\s+|\\s+$', '', 'g')")} AS stored
+    FROM ingest_cursors
+  ) c USING (area_id)
+), items AS (
+  SELECT f.page_id, f.area_id, f.fetched_at, f.pos, f.id AS photo_id, f.owner,
+         CASE WHEN f.has_tags THEN f.tags ELSE '' END AS tags,
+         a.lat, a.lon, f.datetaken AS date_taken,
+         TRY_CAST(f.latitude AS DOUBLE) AS photo_lat, TRY_CAST(f.longitude AS DOUBLE) AS photo_lon,
+         TRY_CAST(f.context AS INTEGER) AS geo_context,
+         CAST(a.lat AS DOUBLE) AS centre_lat, CAST(a.lon AS DOUBLE) AS centre_lon, a.radius_km,
+         a.geo_context AS area_context, c.cursor_time,
+         {_TIME_SQL.format("f.datetaken")} AS taken_time
+  FROM flat f LEFT JOIN search_areas a USING (area_id) LEFT JOIN cursors c USING (area_id)
+  WHERE f.id IS NOT NULL AND f.owner IS NOT NULL
+), judged AS (
+  SELECT *,
+         2 * 6371.0088 * asin(least(1, sqrt(pow(sin(radians(centre_lat - photo_lat) / 2), 2)
+           + cos(radians(photo_lat)) * cos(radians(centre_lat))
+           * pow(sin(radians(centre_lon - photo_lon) / 2), 2)))) AS distance_km
+  FROM items
+), returned AS (
+  SELECT * FROM judged
+  WHERE taken_time >= cursor_time AND distance_km <= radius_km
+    AND (area_context = 0 OR geo_context = area_context)
+), winners AS (
+  SELECT * FROM returned WHERE photo_id NOT IN (SELECT photo_id FROM seen_photos)
+  QUALIFY row_number() OVER (PARTITION BY photo_id ORDER BY page_id, pos) = 1
+), next_cursors AS (
+  SELECT c.area_id, c.cursor_time, greatest(c.cursor_time, coalesce(r.newest, c.cursor_time)) AS next_time
+  FROM cursors c LEFT JOIN (SELECT area_id, max(taken_time) AS newest FROM returned GROUP BY area_id) r
+  USING (area_id)
+)"""
+
+
+def _with_pages(select: str) -> str:
+    return f"WITH {PAGES_CTE_SQL}\n{select}"
+
+
+PARSED_PAGES_SQL = """
+WITH checked AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body END AS valid_json FROM search_pages
+), objects AS (
+  SELECT *, CASE WHEN json_type(valid_json) = 'OBJECT' THEN valid_json END AS obj FROM checked
+)
+SELECT page_id, area_id, fetched_at, obj IS NOT NULL AS parsed,
+       json_extract_string(obj, '$.stat') AS stat,
+       CASE WHEN json_type(obj, '$.code') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract_string(obj, '$.code') AS INTEGER) END AS code,
+       CASE WHEN json_type(obj, '$.photos.photo') = 'ARRAY'
+            THEN CAST(json_array_length(obj, '$.photos.photo') AS INTEGER) END AS n_items
+FROM objects"""
+
+ROUTED_PAGES_SQL = _with_pages("SELECT page_id, area_id, code, status FROM routed")
+
+FLAT_ITEMS_SQL = _with_pages(
+    "SELECT page_id, area_id, pos, id, owner, tags, datetaken, latitude, longitude, context, has_tags FROM flat"
+)
+
+NORMALIZED_ITEMS_SQL = _with_pages(
+    "SELECT page_id, pos, photo_id, owner, tags, lat, lon, date_taken, photo_lat, photo_lon, geo_context FROM items"
+)
+
+REJECTED_ITEM_KEYS_SQL = _with_pages("""
+SELECT page_id, pos,
+       CASE WHEN id IS NULL AND owner IS NULL THEN 'no id, no owner'
+            WHEN id IS NULL THEN 'no id' ELSE 'no owner' END AS reason
+FROM flat WHERE id IS NULL OR owner IS NULL""")
+
+EFFECTIVE_CURSORS_SQL = _with_pages("SELECT area_id, cursor_time, source FROM cursors")
+
+TAKEN_SINCE_SQL = _with_pages(
+    "SELECT page_id, pos, photo_id, taken_time FROM items WHERE taken_time >= cursor_time"
+)
+
+WITHIN_RADIUS_SQL = _with_pages(
+    "SELECT page_id, pos, photo_id, distance_km FROM judged WHERE distance_km <= radius_km"
+)
+
+ALL_AREA_MATCHES_SQL = _with_pages("""
+SELECT i.photo_id, a.area_id,
+       min(2 * 6371.0088 * asin(least(1, sqrt(pow(sin(radians(CAST(a.lat AS DOUBLE) - i.photo_lat) / 2), 2)
+         + cos(radians(i.photo_lat)) * cos(radians(CAST(a.lat AS DOUBLE)))
+         * pow(sin(radians(CAST(a.lon AS DOUBLE) - i.photo_lon) / 2), 2))))) AS distance_km
+FROM items i, search_areas a
+WHERE i.photo_lat IS NOT NULL AND i.photo_lon IS NOT NULL
+  AND 2 * 6371.0088 * asin(least(1, sqrt(pow(sin(radians(CAST(a.lat AS DOUBLE) - i.photo_lat) / 2), 2)
+         + cos(radians(i.photo_lat)) * cos(radians(CAST(a.lat AS DOUBLE)))
+         * pow(sin(radians(CAST(a.lon AS DOUBLE) - i.photo_lon) / 2), 2)))) <= a.radius_km
+GROUP BY i.photo_id, a.area_id""")
+
+CONTEXT_MATCH_SQL = _with_pages(
+    "SELECT page_id, pos, photo_id, geo_context FROM items WHERE area_context = 0 OR geo_context = area_context"
+)
+
+FIRST_ARRIVALS_SQL = _with_pages("""
+SELECT photo_id, page_id, pos, owner, tags, date_taken FROM items
+QUALIFY row_number() OVER (PARTITION BY photo_id ORDER BY page_id, pos) = 1""")
+
+UNSEEN_ITEMS_SQL = _with_pages(
+    "SELECT page_id, pos, photo_id FROM items WHERE photo_id NOT IN (SELECT photo_id FROM seen_photos)"
+)
+
+NEXT_CURSOR_SQL = _with_pages("""
+SELECT area_id, strftime(next_time, '%Y-%m-%d %H:%M:%S') AS next_cursor, next_time > cursor_time AS advanced
+FROM next_cursors""")
+
+NEW_ITEMS_PER_PAGE_SQL = _with_pages("""
+SELECT r.page_id, r.area_id, CAST(count(w.photo_id) AS BIGINT) AS new_photos
+FROM routed r LEFT JOIN winners w USING (page_id) WHERE r.status = 'ok'
+GROUP BY r.page_id, r.area_id""")
+
+NEW_PHOTO_EVENTS_SQL = _with_pages("SELECT photo_id, owner, tags, lat, lon, date_taken FROM winners")
+
+MERGED_SEEN_IDS_SQL = _with_pages("""
+SELECT photo_id, area_id, seen_at FROM (
+  SELECT photo_id, area_id, seen_at FROM seen_photos
+  UNION ALL SELECT photo_id, area_id, fetched_at FROM winners
+) QUALIFY row_number() OVER (PARTITION BY photo_id ORDER BY seen_at, area_id) = 1""")
+
+PUBLISHED_IDS_SQL = _with_pages("SELECT photo_id FROM winners")
+
+INGEST_SUMMARY_SQL = _with_pages("""
+SELECT a.area_id,
+       CAST(coalesce(s.pages, 0) AS BIGINT) AS pages, CAST(coalesce(s.ok, 0) AS BIGINT) AS ok,
+       CAST(coalesce(s.retryable, 0) AS BIGINT) AS retryable, CAST(coalesce(s.fatal, 0) AS BIGINT) AS fatal,
+       CAST(coalesce(s.unhandled, 0) AS BIGINT) AS unhandled, CAST(coalesce(s.malformed, 0) AS BIGINT) AS malformed,
+       CAST(coalesce(w.n, 0) AS BIGINT) AS new_photos,
+       strftime(n.cursor_time, '%Y-%m-%d %H:%M:%S') AS old_cursor,
+       strftime(n.next_time, '%Y-%m-%d %H:%M:%S') AS new_cursor
+FROM search_areas a
+LEFT JOIN (SELECT area_id, count(*) AS pages, count(*) FILTER (status = 'ok') AS ok,
+                  count(*) FILTER (status = 'retryable') AS retryable, count(*) FILTER (status = 'fatal') AS fatal,
+                  count(*) FILTER (status = 'unhandled') AS unhandled, count(*) FILTER (status = 'malformed') AS malformed
+           FROM routed GROUP BY area_id) s USING (area_id)
+LEFT JOIN (SELECT area_id, count(*) AS n FROM winners GROUP BY area_id) w USING (area_id)
+LEFT JOIN next_cursors n USING (area_id)""")
+
+POLL_ROUNDS_SQL = _with_pages("""
+, near AS (
+  SELECT * FROM judged WHERE distance_km <= radius_km AND (area_context = 0 OR geo_context = area_context)
+), page_newest AS (
+  SELECT r.page_id, r.area_id, max(n.taken_time) AS newest
+  FROM routed r LEFT JOIN near n USING (page_id) WHERE r.status = 'ok' GROUP BY r.page_id, r.area_id
+), rounds AS (
+  SELECT p.*, c.cursor_time,
+         greatest(c.cursor_time, coalesce(max(p.newest) OVER (PARTITION BY p.area_id ORDER BY p.page_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), c.cursor_time)) AS in_force,
+         greatest(c.cursor_time, coalesce(max(p.newest) OVER (PARTITION BY p.area_id ORDER BY p.page_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), c.cursor_time)) AS after
+  FROM page_newest p LEFT JOIN cursors c USING (area_id)
+), taken AS (
+  SELECT n.* FROM near n JOIN rounds r USING (page_id)
+  WHERE n.taken_time >= r.in_force AND n.photo_id NOT IN (SELECT photo_id FROM seen_photos)
+  QUALIFY row_number() OVER (PARTITION BY n.photo_id ORDER BY n.page_id, n.pos) = 1
+)
+SELECT c.area_id, CAST(coalesce(r.rounds, 0) AS BIGINT) AS rounds, CAST(coalesce(t.n, 0) AS BIGINT) AS new_photos,
+       strftime(coalesce(r.final, c.cursor_time), '%Y-%m-%d %H:%M:%S') AS final_cursor
+FROM cursors c
+LEFT JOIN (SELECT area_id, count(*) AS rounds, max(after) AS final FROM rounds GROUP BY area_id) r USING (area_id)
+LEFT JOIN (SELECT area_id, count(*) AS n FROM taken GROUP BY area_id) t USING (area_id)""").replace(
+    ")\n\n, near AS", "), near AS"
+)
+
+PAGES_TO_TOP_TAGS_SQL = _with_pages("""
+, tokens AS (
+  SELECT lat, lon, unnest(string_split(tags, ' ')) AS tag, CAST(epoch(taken_time) AS BIGINT) AS t
+  FROM winners WHERE taken_time IS NOT NULL AND tags IS NOT NULL
+), counts AS (
+  SELECT t - ((t % 5) + 5) % 5 - 5 * i AS ws, lat, lon, tag, CAST(count(*) AS BIGINT) AS tag_count
+  FROM tokens, range(12) r(i) GROUP BY ALL
+)
+SELECT strftime(make_timestamp(ws * 1000000), '%Y-%m-%d %H:%M:%S') AS window_start, lat, lon, tag, tag_count
+FROM counts
+QUALIFY row_number() OVER (PARTITION BY ws, lat, lon ORDER BY tag_count DESC, tag) <= 5""")
