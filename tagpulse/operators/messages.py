@@ -44,14 +44,14 @@ def explode_tags(events: DataFrame, keep: tuple[str, ...] = POSITION) -> DataFra
 
 
 def timed_tokens(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Tokens of messages with a valid event time: ``event_time, lat, lon, tag``.
+    """Tag tokens with their message's event time: ``event_time, lat, lon, tag``.
 
-    Messages without a time join no window, so they are dropped here, before
-    the tags are exploded.
+    Messages without a valid time keep a null ``event_time`` and join no
+    window later. They are not filtered here: a filter on the parsed time
+    would be pushed below the JSON parse and parse every payload twice.
     """
     events = with_event_time(parse_events(topic, keep=tuple(keep)))
-    timed = events.where(F.col("event_time").isNotNull())
-    return timed.select(
+    return events.select(
         *keep, "event_time", "lat", "lon", F.explode(tag_tokens("tags")).alias("tag")
     )
 

@@ -33,6 +33,13 @@ def assign_windows(
     )
 
 
+def _seconds(duration: str) -> int:
+    """Whole seconds of a duration such as ``60 seconds`` or ``10 minutes``."""
+    amount, unit = duration.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return int(amount) * scale
+
+
 def count_tags(
     tokens: DataFrame,
     time_col: str = "event_time",
@@ -42,12 +49,43 @@ def count_tags(
 ) -> DataFrame:
     """Token occurrences per window and key (null labels are keys of their own).
 
-    A partial hash aggregate runs before the shuffle, so a hot area or tag is
-    reduced on the map side.
+    Batch input is counted in panes first: tokens are counted per
+    (slide-long pane, key), then each window sums the ``duration / slide``
+    panes it spans. Both aggregates combine on the map side, so a hot area or
+    tag is reduced before any shuffle, and only pane counts, not one row per
+    token and window, are expanded. Streams (and slides that do not divide the
+    duration) use Spark's ``window``, which the watermark needs.
     """
-    return tokens.groupBy(window_column(time_col, duration, slide).alias("window"), *keys).agg(
-        F.count(F.lit(1)).alias("tag_count")
-    )
+    length_s = _seconds(duration)
+    slide_s = length_s if slide is None else _seconds(slide)
+    if tokens.isStreaming or length_s % slide_s:
+        return tokens.groupBy(window_column(time_col, duration, slide).alias("window"), *keys).agg(
+            F.count(F.lit(1)).alias("tag_count")
+        )
+    return pane_counts_to_windows(pane_counts(tokens, time_col, slide_s, keys), length_s, slide_s, keys)
+
+
+def pane_counts(tokens: DataFrame, time_col: str, slide_s: int, keys: tuple[str, ...]) -> DataFrame:
+    """Tokens per (pane, key); pane ``p`` is ``[p * slide, (p + 1) * slide)``
+    seconds since the epoch. Rows without a time get a null pane."""
+    step = slide_s * 1_000_000
+    # Integer floor division, exact for any timestamp Spark can hold.
+    pane = F.expr(f"div(unix_micros(`{time_col}`) - pmod(unix_micros(`{time_col}`), {step}), {step})")
+    return tokens.groupBy(pane.alias("_pane"), *keys).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def pane_counts_to_windows(panes: DataFrame, length_s: int, slide_s: int, keys: tuple[str, ...]) -> DataFrame:
+    """Sum pane counts into every window covering them: the window starting at
+    pane ``q`` spans panes ``q .. q + length / slide - 1``. Null panes give no
+    window."""
+    copies = length_s // slide_s
+    starts = F.sequence(F.col("_pane") - (copies - 1), F.col("_pane"))
+    spread = panes.select(*keys, "_n", F.explode(starts).alias("_start"))
+    summed = spread.groupBy("_start", *keys).agg(F.sum("_n").alias("tag_count"))
+    start = F.timestamp_seconds(F.col("_start") * slide_s)
+    end = F.timestamp_seconds(F.col("_start") * slide_s + length_s)
+    window = F.struct(start.alias("start"), end.alias("end")).alias("window")
+    return summed.select(window, *keys, "tag_count")
 
 
 def with_bound_text(counts: DataFrame) -> DataFrame:
