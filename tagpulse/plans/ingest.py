@@ -24,7 +24,12 @@ STATUSES = ("ok", "retryable", "fatal", "unhandled", "malformed")
 
 
 class Inputs:
-    """The ingest tables of one folder, read with their fixed schemas."""
+    """The ingest tables of one folder, read with their fixed schemas.
+
+    ``keep()`` materialises the parsed pages once (a reliable checkpoint in
+    the session's checkpoint folder), so jobs that use pages several times
+    parse each body once.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         pin_utc(spark)
@@ -33,9 +38,14 @@ class Inputs:
         self.areas = read_table(spark, tables_dir, "search_areas")
         self.cursors_table = read_table(spark, tables_dir, "ingest_cursors")
         self.seen = read_table(spark, tables_dir, "seen_photos")
+        self._routed: DataFrame | None = None
+
+    def keep(self) -> "Inputs":
+        self._routed = pg.route_pages(self.pages).checkpoint(eager=True)
+        return self
 
     def routed(self) -> DataFrame:
-        return pg.route_pages(self.pages)
+        return self._routed if self._routed is not None else pg.route_pages(self.pages)
 
     def cursors(self) -> DataFrame:
         return ing.effective_cursors(self.areas, self.cursors_table)
@@ -160,7 +170,7 @@ def _winners(inputs: Inputs) -> DataFrame:
 def next_cursor(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each area's next cursor from the newest returned photo; never backwards.
     The cursor table is written, one row per area."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = Inputs(spark, tables_dir).keep()
     nxt = ing.next_cursors(inputs.cursors(), ing.returned_items(inputs.items()))
     rows = nxt.select("area_id", time_text("next_time").alias("next_cursor"), "advanced")
     out = out_dir or run_dir(spark, "cursors")
@@ -172,7 +182,7 @@ def next_cursor(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 def new_items_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newly published photos on every good answer, zeros included."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = Inputs(spark, tables_dir).keep()
     good = inputs.routed().where(F.col("status") == "ok").select("page_id", "area_id")
     per_page = _winners(inputs).groupBy("page_id").agg(F.count(F.lit(1)).alias("new_photos"))
     return good.join(per_page, "page_id", "left").select(
@@ -213,7 +223,7 @@ def run_ingest(inputs: Inputs, state_dir: str, bootstrap_servers: str | None = N
 def ingest_search_pages(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """New photo events from landed answers, skipping photos already seen;
     publishes them and advances seen ids and cursors under ``state_dir``."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = Inputs(spark, tables_dir).keep()
     winners = run_ingest(inputs, state_dir or run_dir(spark, "ingest"))
     return winners.select(*EVENT_FIELDS)
 
@@ -237,7 +247,7 @@ def publish_events(spark: SparkSession, tables_dir: str, folder: str | None = No
 
 def ingest_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per area: answers landed, status counts, new photos, cursor before and after."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = Inputs(spark, tables_dir).keep()
     routed = inputs.routed()
     status_counts = routed.groupBy("area_id").agg(
         F.count(F.lit(1)).alias("pages"),
@@ -265,7 +275,7 @@ def ingest_poll_rounds(spark: SparkSession, tables_dir: str, log_dir: str | None
     """Replay the poll loop: each area takes its good pages in ``page_id``
     order and moves its cursor after every page; the cursor after every round
     is written to a cursor log."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = Inputs(spark, tables_dir).keep()
     items = inputs.items()
     start = inputs.cursors()
     good = inputs.routed().where(F.col("status") == "ok").select("page_id", "area_id")

@@ -38,7 +38,9 @@ def top_tags_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
     header-less CSV."""
     counts = _counts(spark, tables_dir)
     counts.printSchema()
-    rows = report(counts).select(*REPORT_COLUMNS)
+    # Ranked and sorted once: the checkpoint keeps its range partitions in
+    # order, so the preview, the CSV and the result all read the same rows.
+    rows = report(counts).select(*REPORT_COLUMNS).checkpoint(eager=True)
     rows.show(PREVIEW_ROWS, truncate=False)
     write_csv(rows, out_dir or run_dir(spark, "top_tags_report"))
     return rows
