@@ -56,6 +56,17 @@ def timed_tokens(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def _has_id() -> F.Column:
+    """Aggregate flag for dropping the null-id group after grouping.
+
+    Filtering ``photo_id IS NOT NULL`` before the aggregate would be pushed
+    below the JSON parse and parse every payload twice; a filter on an
+    aggregate result stays above it. The null group costs one partial row per
+    task.
+    """
+    return F.max(F.col("photo_id").isNotNull()).alias("_has_id")
+
+
 def first_copy_per_photo(events: DataFrame) -> DataFrame:
     """Of the messages sharing a photo id, the one with the lowest
     ``(msg_time, msg_partition, msg_offset)``; null ids are dropped.
@@ -65,9 +76,8 @@ def first_copy_per_photo(events: DataFrame) -> DataFrame:
     """
     order = F.struct("msg_time", "msg_partition", "msg_offset")
     fields = [c for c in events.columns if c != "photo_id"]
-    best = events.where(F.col("photo_id").isNotNull()).groupBy("photo_id").agg(
-        F.min_by(F.struct(*fields), order).alias("m")
-    )
+    best = events.groupBy("photo_id").agg(F.min_by(F.struct(*fields), order).alias("m"), _has_id())
+    best = best.where(F.col("_has_id"))
     return best.select("photo_id", *[F.col(f"m.{c}").alias(c) for c in fields])
 
 
@@ -93,8 +103,7 @@ def quarantine_reasons(topic: DataFrame) -> DataFrame:
 def seen_ids_from_topic(topic: DataFrame) -> DataFrame:
     """Per distinct photo id in the topic: first message time and copy count."""
     events = parse_events(topic, keep=("msg_time",))
-    return (
-        events.where(F.col("photo_id").isNotNull())
-        .groupBy("photo_id")
-        .agg(F.min("msg_time").alias("first_offset_time"), F.count("*").alias("copies"))
+    per_id = events.groupBy("photo_id").agg(
+        F.min("msg_time").alias("first_offset_time"), F.count(F.lit(1)).alias("copies"), _has_id()
     )
+    return per_id.where(F.col("_has_id")).drop("_has_id")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tagpulse.functions import EVENT_FIELDS
 from tagpulse.operators import ingest as ing
