@@ -345,7 +345,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB) over the ingest tables, one view per table, stating
+# DuckDB SQL over the ingest tables, one view per table, stating
 # what the jobs above return. Shared first steps: distinct pages, parse,
 # status, items, area labels, cursors and the tests each item must pass.
 _TIME_SQL = (

@@ -171,7 +171,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB) over the same tables, one view per table, stating
+# DuckDB SQL over the same tables, one view per table, stating
 # what the jobs above return. Shared first steps: decode, parse, event time.
 EVENTS_CTE_SQL = """
 decoded AS (

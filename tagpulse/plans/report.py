@@ -88,7 +88,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB) over the ``window_counts`` view. Ties in count and
+# DuckDB SQL over the ``window_counts`` view, stating what the jobs return. Ties in count and
 # tag may swap ranks; the rows they produce are alike either way.
 RANKED_COUNTS_SQL = """
 SELECT window_start, lat, lon, tag, tag_count,

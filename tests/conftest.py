@@ -81,7 +81,7 @@ def _select_list(con, relation: str, columns: list[str]) -> str:
 
 
 def assert_same_rows(df, con, sql: str) -> None:
-    """The Spark result and the reference SQL hold the same multiset of rows."""
+    """The Spark result and the DuckDB SQL hold the same multiset of rows."""
     path = tempfile.mkdtemp(prefix="tagpulse-got-") + "/rows"
     df.write.option("outputTimestampType", "TIMESTAMP_MICROS").parquet(path)
     cols = df.columns

@@ -46,7 +46,7 @@ def write_batches(tables_dir: str, batches: list[list[bytes]], first: int = 0) -
         os.utime(path, (1_700_000_000 + n * 10, 1_700_000_000 + n * 10))
 
 
-# Four micro-batches, all on 2024-01-01: a late row in batch 2 whose windows
+# Made-up photo events for the tests. Four micro-batches, all on 2024-01-01: a late row in batch 2 whose windows
 # are partly open ("late"), one whose windows are all closed ("dead"), a
 # re-delivered copy of photo 1, and a batch 3 that moves the watermark on.
 LATE_DATA = [

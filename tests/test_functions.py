@@ -41,6 +41,7 @@ def test_stored_cursor_text_is_trimmed(spark):
 
 
 def test_event_json_edge_cases(spark):
+    # Made-up payloads for the test, including malformed ones.
     rows = [
         ('{"photo_id": "1", "lat": 52.5200, "Tags": "x", "tags": "\\u00e9 a", "extra": 1}',),
         ('{bad',),
@@ -83,6 +84,7 @@ def test_haversine_examples(spark):
 
 
 def test_page_classes(spark):
+    # Made-up search answers for the test, one per status class.
     bodies = [
         '{"stat":"ok","photos":{"photo":[{"id":"1","owner":"a"},{"id":"2","owner":"b","tags":null}]}}',
         '{"stat":"ok","photos":{"photo":[]}}',

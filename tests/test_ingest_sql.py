@@ -1,4 +1,4 @@
-"""Ingest jobs against their DuckDB reference SQL, on clean and odd tables."""
+"""Ingest jobs against their DuckDB SQL, on clean and odd tables."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_duckdb_sql(spark, folder, job, sql):
     tables = data_dir(folder)
     assert_same_rows(job(spark, tables), duck_over(tables), sql)
 
