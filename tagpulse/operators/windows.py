@@ -96,3 +96,45 @@ def with_bound_text(counts: DataFrame) -> DataFrame:
             "window_end": time_text(F.col("window.end")),
         }
     )
+
+
+def window_counts_with_rise(
+    tokens: DataFrame,
+    time_col: str = "event_time",
+    duration: str = WINDOW_DURATION,
+    slide: str = SLIDE_DURATION,
+    keys: tuple[str, ...] = ("lat", "lon", "tag"),
+) -> DataFrame:
+    """Window counts plus ``rise``: the count minus the same key's count in the
+    window one slide earlier.
+
+    Consecutive sliding windows differ by one pane entering and one leaving,
+    so the rise of the window starting at pane ``q`` is
+    ``C(q + n - 1) - C(q - 1)`` for pane counts ``C`` and ``n`` panes per
+    window. Each pane row therefore adds its count to its ``n`` windows (and
+    to the rise of the window where it enters) and subtracts it from the rise
+    of the window just after it leaves: one aggregate, no self-join. Rows
+    whose window holds no token of the key are dropped. Batch only.
+    """
+    length_s, slide_s = _seconds(duration), _seconds(slide)
+    if length_s % slide_s:
+        raise ValueError("the slide must divide the window length")
+    copies = length_s // slide_s
+    panes = pane_counts(tokens, time_col, slide_s, keys)
+    offsets = F.sequence(F.lit(0), F.lit(copies))
+    spread = panes.select(*keys, "_pane", "_n", F.explode(offsets).alias("_i"))
+    start = F.when(F.col("_i") < copies, F.col("_pane") - F.col("_i")).otherwise(F.col("_pane") + 1)
+    count_part = F.when(F.col("_i") < copies, F.col("_n")).otherwise(F.lit(0))
+    rise_part = (
+        F.when(F.col("_i") == copies - 1, F.col("_n"))
+        .when(F.col("_i") == copies, -F.col("_n"))
+        .otherwise(F.lit(0))
+    )
+    summed = spread.groupBy(start.alias("_start"), *keys).agg(
+        F.sum(count_part).alias("tag_count"), F.sum(rise_part).alias("rise")
+    )
+    summed = summed.where(F.col("tag_count") > 0)
+    w_start = F.timestamp_seconds(F.col("_start") * slide_s)
+    w_end = F.timestamp_seconds(F.col("_start") * slide_s + length_s)
+    window = F.struct(w_start.alias("start"), w_end.alias("end")).alias("window")
+    return summed.select(window, *keys, "tag_count", "rise")

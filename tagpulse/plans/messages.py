@@ -3,13 +3,18 @@ the top-tags flagship, backfill, quarantine and time order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagpulse.operators import messages as msg
 from tagpulse.operators.ordering import number_rows
 from tagpulse.operators.ranking import top_tags
-from tagpulse.operators.windows import assign_windows, count_tags, with_bound_text
+from tagpulse.operators.windows import (
+    assign_windows,
+    count_tags,
+    window_counts_with_rise,
+    with_bound_text,
+)
 from tagpulse.session import pin_utc, run_dir
 from tagpulse.sources.topic import read_topic
 
@@ -98,6 +103,16 @@ def top_tags_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_tags(counts, group=("window", "lat", "lon")).select(*TOP_COLUMNS)
 
 
+def rising_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sliding window and area, the five tags that gained most occurrences
+    over the window one slide earlier (ties by tag); only tags that rose."""
+    tokens = msg.timed_tokens(_topic(spark, tables_dir))
+    counts = with_bound_text(window_counts_with_rise(tokens)).where(F.col("rise") > 0)
+    w = Window.partitionBy("window", "lat", "lon").orderBy(F.col("rise").desc(), F.col("tag").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 5)
+    return ranked.select("window_start", "lat", "lon", "tag", "tag_count", "rise", "rank")
+
+
 def backfill_window_counts(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -281,3 +296,14 @@ TAKEN_TIME_ORDER_SQL = f"""WITH {EVENTS_CTE_SQL}
 SELECT CAST(row_number() OVER (ORDER BY event_time, photo_id NULLS LAST, msg_partition, msg_offset) AS BIGINT) AS seq,
        msg_partition, msg_offset, photo_id, event_time
 FROM timed WHERE event_time IS NOT NULL"""
+
+RISING_TAGS_SQL = f"""WITH c AS ({window_counts_sql(60, 5, with_text=True)}), risen AS (
+  SELECT cur.window_start, cur.lat, cur.lon, cur.tag, cur.tag_count,
+         cur.tag_count - coalesce(prev.tag_count, 0) AS rise
+  FROM c cur LEFT JOIN c prev
+    ON prev.lat IS NOT DISTINCT FROM cur.lat AND prev.lon IS NOT DISTINCT FROM cur.lon
+   AND prev.tag = cur.tag AND prev."window"."start" = cur."window"."start" - INTERVAL 5 SECOND
+)
+SELECT window_start, lat, lon, tag, tag_count, rise,
+       CAST(row_number() OVER (PARTITION BY window_start, lat, lon ORDER BY rise DESC, tag) AS INTEGER) AS rank
+FROM risen WHERE rise > 0 QUALIFY rank <= 5"""

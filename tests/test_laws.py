@@ -94,3 +94,30 @@ def test_nonempty_counts_are_counts_without_the_empty_tag(spark):
     full = m.window_tag_counts(spark, tables).where("tag <> ''")
     nonempty = m.nonempty_tag_counts(spark, tables)
     assert full.exceptAll(nonempty).count() == 0 and nonempty.exceptAll(full).count() == 0
+
+
+def test_cursor_scan_does_not_depend_on_block_size(spark):
+    import datetime as dt
+
+    from tagpulse.operators.ingest import running_cursor
+
+    # Made-up pages of two areas; page times rise, fall and go missing.
+    base = dt.datetime(2024, 6, 15, 18, 0, 0)
+    rows = []
+    for k in range(40):
+        t = None if k % 7 == 0 else base + dt.timedelta(minutes=(k * 37) % 23)
+        rows.append((1 + k % 2, 1000 + k, t))
+    pages = spark.createDataFrame(rows, "area_id bigint, page_id bigint, page_newest timestamp")
+    start = spark.createDataFrame([(1, base + dt.timedelta(minutes=5)), (2, None)], "area_id bigint, cursor_time timestamp")
+    small = running_cursor(pages, start, block_width=3)
+    whole = running_cursor(pages, start, block_width=1 << 20)
+    assert small.count() == 40
+    assert small.exceptAll(whole).count() == 0 and whole.exceptAll(small).count() == 0
+    by_page = {r["page_id"]: r for r in whole.collect()}
+    for area in (1, 2):
+        cursor = base + dt.timedelta(minutes=5) if area == 1 else None
+        for n, (a, page, t) in enumerate([r for r in rows if r[0] == area], start=1):
+            got = by_page[page]
+            assert got["round"] == n and got["cursor_in_force"] == cursor
+            cursor = max([c for c in (cursor, t) if c is not None], default=None)
+            assert got["cursor_after"] == cursor

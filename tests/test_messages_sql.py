@@ -23,6 +23,7 @@ CASES = [
     (m.quarantine_bad_messages, m.QUARANTINED_MESSAGES_SQL),
     (m.seen_ids_from_published, m.SEEN_IDS_FROM_TOPIC_SQL),
     (m.taken_time_order, m.TAKEN_TIME_ORDER_SQL),
+    (m.rising_tags, m.RISING_TAGS_SQL),
 ]
 
 
