@@ -228,11 +228,14 @@ def ingest_search_pages(spark: SparkSession, tables_dir: str, state_dir: str | N
     return winners.select(*EVENT_FIELDS)
 
 
-def merge_seen_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The seen-id table with this run's published ids upserted."""
-    inputs = Inputs(spark, tables_dir)
-    new_ids = _winners(inputs).select("photo_id", "area_id", F.col("fetched_at").alias("seen_at"))
-    return ing.merge_seen(inputs.seen, new_ids)
+def merge_seen_ids(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The seen-id table with this run's published ids upserted. It is written
+    by the ingest run under ``state_dir`` after the events are published, and
+    read back from there."""
+    inputs = Inputs(spark, tables_dir).keep()
+    state = state_dir or run_dir(spark, "ingest")
+    run_ingest(inputs, state)
+    return spark.read.parquet(f"{state}/seen_photos").select("photo_id", "area_id", "seen_at")
 
 
 def publish_events(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
