@@ -121,3 +121,25 @@ def test_cursor_scan_does_not_depend_on_block_size(spark):
             assert got["round"] == n and got["cursor_in_force"] == cursor
             cursor = max([c for c in (cursor, t) if c is not None], default=None)
             assert got["cursor_after"] == cursor
+
+
+def test_encoded_events_parse_back_to_the_same_rows(spark):
+    tables = data_dir("odd")
+    events = m.parse_photo_events(spark, tables)
+    encoded = m.encode_photo_events(spark, tables)
+    from tagpulse.functions import parse_event
+
+    back = encoded.select("msg_partition", "msg_offset", parse_event("value").alias("e")).select(
+        "msg_partition", "msg_offset", "e.*"
+    )
+    assert back.exceptAll(events).count() == 0 and events.exceptAll(back).count() == 0
+
+
+def test_invalid_utf8_payload_becomes_replacement_characters(spark):
+    from tagpulse.operators.messages import decode_messages
+
+    # Made-up message bytes: a truncated two-byte sequence and a stray byte.
+    rows = [(0, 1, b'{"tags": "caf\xc3"}'), (0, 2, b"\xff"), (0, 3, b""), (0, 4, None)]
+    topic = spark.createDataFrame(rows, "msg_partition int, msg_offset bigint, payload binary")
+    got = [r["json_str"] for r in decode_messages(topic).orderBy("msg_offset").collect()]
+    assert got == ['{"tags": "caf�"}', "�", "", None]
