@@ -27,6 +27,33 @@ def rank_window_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select(*REPORT_COLUMNS, "rank")
 
 
+COUNTS_VIEW = "photo_tags"
+
+# Spark SQL of the top-five report over a view of window counts: ranks 1 to 5
+# per window and area (count descending, then tag), in report order.
+TOP_FIVE_SPARK_SQL = """
+SELECT window_start, lat, lon, tag, tag_count
+FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY window_start, lat, lon ORDER BY tag_count DESC, tag ASC) AS rank
+  FROM {view}
+) ranked
+WHERE rank <= 5
+ORDER BY lat ASC NULLS FIRST, lon ASC NULLS FIRST, window_start DESC, rank ASC
+"""
+
+
+def register_counts_view(counts: DataFrame, view: str = COUNTS_VIEW) -> str:
+    """Expose window counts to SQL under ``view`` (a session temp view)."""
+    counts.createOrReplaceTempView(view)
+    return view
+
+
+def report_sql(spark: SparkSession, counts: DataFrame, view: str = COUNTS_VIEW) -> DataFrame:
+    """The top-five report through a temp view and Spark SQL; Catalyst plans
+    it exactly like ``report`` (WindowGroupLimit on both sides of the shuffle)."""
+    return spark.sql(TOP_FIVE_SPARK_SQL.format(view=register_counts_view(counts, view)))
+
+
 def report(counts: DataFrame) -> DataFrame:
     """Ranks 1 to 5 per (window_start, lat, lon), in report order, rank kept."""
     return top_tags(counts).orderBy(*report_order())
@@ -40,7 +67,7 @@ def top_tags_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
     counts.printSchema()
     # Ranked and sorted once: the checkpoint keeps its range partitions in
     # order, so the preview, the CSV and the result all read the same rows.
-    rows = report(counts).select(*REPORT_COLUMNS).checkpoint(eager=True)
+    rows = report_sql(spark, counts).select(*REPORT_COLUMNS).checkpoint(eager=True)
     rows.show(PREVIEW_ROWS, truncate=False)
     write_csv(rows, out_dir or run_dir(spark, "top_tags_report"))
     return rows
