@@ -12,6 +12,7 @@ from tagpulse.operators.ranking import top_tags
 from tagpulse.operators.windows import (
     assign_windows,
     count_tags,
+    pane_counts,
     window_counts_with_rise,
     with_bound_text,
 )
@@ -113,6 +114,33 @@ def rising_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select("window_start", "lat", "lon", "tag", "tag_count", "rise", "rank")
 
 
+def top_tags_by_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top five tags per sliding window and area by the number of distinct
+    owners who used them (then occurrences, then tag), so one prolific poster
+    cannot make a tag trend on its own.
+
+    Repeats of an (owner, tag) inside a 5-second pane are removed before the
+    12-fold window expansion; the distinct count is Spark's two-phase distinct
+    aggregate, keyed finely enough that a hot owner spreads over many groups.
+    """
+    events = msg.with_event_time(msg.parse_events(_topic(spark, tables_dir), keep=()))
+    tokens = events.select(
+        "owner", "event_time", "lat", "lon", F.explode(msg.tag_tokens("tags")).alias("tag")
+    )
+    panes = pane_counts(tokens, "event_time", 5, ("lat", "lon", "tag", "owner"))
+    starts = F.sequence(F.col("_pane") - 11, F.col("_pane"))
+    spread = panes.select("lat", "lon", "tag", "owner", "_n", F.explode(starts).alias("_start"))
+    counts = spread.groupBy("_start", "lat", "lon", "tag").agg(
+        F.count_distinct("owner").alias("owners"), F.sum("_n").alias("tag_count")
+    )
+    order = [F.col("owners").desc(), F.col("tag_count").desc(), F.col("tag").asc()]
+    ranked = counts.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("_start", "lat", "lon").orderBy(*order))
+    ).where(F.col("rank") <= 5)
+    start = F.date_format(F.timestamp_seconds(F.col("_start") * 5), "yyyy-MM-dd HH:mm:ss")
+    return ranked.select(start.alias("window_start"), "lat", "lon", "tag", "owners", "tag_count", "rank")
+
+
 def backfill_window_counts(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -307,3 +335,15 @@ RISING_TAGS_SQL = f"""WITH c AS ({window_counts_sql(60, 5, with_text=True)}), ri
 SELECT window_start, lat, lon, tag, tag_count, rise,
        CAST(row_number() OVER (PARTITION BY window_start, lat, lon ORDER BY rise DESC, tag) AS INTEGER) AS rank
 FROM risen WHERE rise > 0 QUALIFY rank <= 5"""
+
+TOP_TAGS_BY_OWNERS_SQL = f"""WITH {EVENTS_CTE_SQL}, tokens AS (
+  SELECT owner, lat, lon, unnest(string_split(tags, ' ')) AS tag, CAST(epoch(event_time) AS BIGINT) AS t
+  FROM timed WHERE event_time IS NOT NULL AND tags IS NOT NULL
+), counts AS (
+  SELECT t - ((t % 5) + 5) % 5 - 5 * i AS ws, lat, lon, tag,
+         CAST(count(DISTINCT owner) AS BIGINT) AS owners, CAST(count(*) AS BIGINT) AS tag_count
+  FROM tokens, range(12) r(i) GROUP BY ALL
+)
+SELECT strftime(make_timestamp(ws * 1000000), '%Y-%m-%d %H:%M:%S') AS window_start, lat, lon, tag, owners, tag_count,
+       CAST(row_number() OVER (PARTITION BY ws, lat, lon ORDER BY owners DESC, tag_count DESC, tag) AS INTEGER) AS rank
+FROM counts QUALIFY rank <= 5"""

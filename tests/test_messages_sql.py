@@ -24,6 +24,7 @@ CASES = [
     (m.seen_ids_from_published, m.SEEN_IDS_FROM_TOPIC_SQL),
     (m.taken_time_order, m.TAKEN_TIME_ORDER_SQL),
     (m.rising_tags, m.RISING_TAGS_SQL),
+    (m.top_tags_by_owners, m.TOP_TAGS_BY_OWNERS_SQL),
 ]
 
 
