@@ -7,14 +7,31 @@ from pyspark.sql import functions as F
 
 # Largest side, in rows, that is shipped whole to every task in a join.
 BROADCAST_MAX_ROWS = 2_000_000
+# Largest optimizer size estimate (bytes of input files, carried through
+# filters, projections, aggregates and joins as an upper bound) accepted
+# without counting rows.
+BROADCAST_MAX_ESTIMATE = 8 << 20
+
+
+def _estimate(df: DataFrame) -> tuple[int, bool]:
+    """Optimizer size estimate of ``df`` and whether its plan can multiply
+    rows beyond it (a generator such as ``explode``)."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    size = int(str(plan.stats().sizeInBytes()))
+    return size, "Generate" in plan.toString()
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for a broadcast join only after counting it.
+    """Mark ``df`` for a broadcast join only behind a size check.
 
-    Used for dimension tables (areas, cursors, per-partition offsets). Larger
-    inputs are joined with a shuffle, where AQE can still split skewed keys.
+    Used for dimension tables (areas, cursors, grid cells, per-range offsets,
+    small Bloom bitmaps). A plan without generators whose estimate is small is
+    broadcast at once; otherwise its rows are counted. Larger inputs are
+    joined with a shuffle, where AQE can still split skewed keys.
     """
     if df.isStreaming:
         return df
+    size, multiplies = _estimate(df)
+    if not multiplies and size <= BROADCAST_MAX_ESTIMATE:
+        return F.broadcast(df)
     return F.broadcast(df) if df.count() <= max_rows else df
