@@ -22,8 +22,17 @@ def decode_messages(topic: DataFrame) -> DataFrame:
     return topic.select(*POSITION, payload_text("payload").alias("json_str"))
 
 
-def parse_events(topic: DataFrame, keep: tuple[str, ...] = POSITION) -> DataFrame:
-    """Lift the six event fields of each payload to columns; no row is dropped."""
+def parse_events(
+    topic: DataFrame, keep: tuple[str, ...] = POSITION, filters_follow: bool = False
+) -> DataFrame:
+    """Lift the six event fields of each payload to columns; no row is dropped.
+
+    With ``filters_follow`` the payload is parsed inside a generator: Spark
+    pushes a later filter on a parsed field below a projection (evaluating
+    the parse twice) but never below the generator that produces the field.
+    """
+    if filters_follow:
+        return topic.select(*keep, F.inline(F.array(parse_event(payload_text("payload")))))
     parsed = topic.select(*keep, parse_event(payload_text("payload")).alias("event"))
     return parsed.select(*keep, *[F.col(f"event.{f}").alias(f) for f in EVENT_FIELDS])
 
