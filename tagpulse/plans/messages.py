@@ -58,7 +58,7 @@ def explode_photo_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sliding_window_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every 60-second window, sliding by 5 seconds, that holds each timed message."""
-    events = msg.with_event_time(msg.parse_events(_topic(spark, tables_dir)))
+    events = msg.with_event_time(msg.parse_events(_topic(spark, tables_dir), filters_follow=True))
     windows = assign_windows(events.select("msg_partition", "msg_offset", "event_time"))
     return windows.select(
         "msg_partition",
@@ -179,7 +179,7 @@ def seen_ids_from_published(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def taken_time_order(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Timed events numbered oldest first, written as time-ranged sorted files."""
-    events = msg.with_event_time(msg.parse_events(_topic(spark, tables_dir)))
+    events = msg.with_event_time(msg.parse_events(_topic(spark, tables_dir), filters_follow=True))
     timed = events.where(F.col("event_time").isNotNull()).select(
         "msg_partition", "msg_offset", "photo_id", "event_time"
     )
