@@ -239,13 +239,15 @@ def merge_seen_ids(spark: SparkSession, tables_dir: str, state_dir: str | None =
 
 
 def publish_events(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """New events published as unkeyed JSON messages, read back from the folder."""
+    """New events published as unkeyed JSON messages, read back from the
+    folder with each photo id parsed from its message."""
     inputs = Inputs(spark, tables_dir)
     winners = _winners(inputs)
     messages = winners.select("photo_id", encode_event(*EVENT_FIELDS).alias("value"))
     out = folder or run_dir(spark, "messages")
     publish_messages(spark, messages, folder=out)
-    return read_messages(spark, out).select("photo_id", "value")
+    back = read_messages(spark, out)
+    return back.select(F.get_json_object("value", "$.photo_id").alias("photo_id"), "value")
 
 
 def ingest_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
