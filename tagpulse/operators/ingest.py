@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagpulse.functions import haversine_km, taken_time, time_text, trimmed_taken_time
+from tagpulse.functions import haversine_km, taken_time, trimmed_taken_time
 from tagpulse.operators.common import broadcast_if_small
 
 # Degrees of latitude per kilometre on the sphere used for distances.
@@ -234,7 +234,3 @@ def running_cursor(page_max: DataFrame, start: DataFrame, block_width: int = 1 <
         in_force.alias("cursor_in_force"),
         after.alias("cursor_after"),
     )
-
-
-def cursor_text(ts_col: str) -> F.Column:
-    return time_text(F.col(ts_col))

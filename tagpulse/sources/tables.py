@@ -56,13 +56,3 @@ def stream_table(
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
-
-
-def stream_folder(
-    spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Streaming read of a folder of Parquet files, oldest files first."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
