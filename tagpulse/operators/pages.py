@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions import (
@@ -25,23 +25,39 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["page_id"])
 
 
+def _slim_item(item: Column) -> Column:
+    """The fields the jobs use from one item, as text, plus ``has_tags``; the
+    whole item is kept only when it lacks an id or an owner (for quarantine),
+    so titles and other payload do not travel through shuffles."""
+    fields = {f: item_text(item, f) for f in ITEM_FIELDS}
+    bad = fields["id"].isNull() | fields["owner"].isNull()
+    return F.struct(
+        *[v.alias(k) for k, v in fields.items()],
+        item_has(item, "tags").alias("has_tags"),
+        F.when(bad, item).alias("item"),
+    )
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Parse each body once: ``parsed, stat, code, items, n_items``.
 
     ``parsed`` is true when the body is a JSON object; ``code`` is the
-    top-level integer code; ``items`` is ``photos.photo`` as variants.
+    top-level integer code; ``items`` holds the slimmed elements of
+    ``photos.photo``. Runs row by row, before any shuffle.
     """
     with_doc = pages.withColumn("_doc", parse_body(F.col("body")))
     parsed = page_is_object(F.col("body"), F.col("_doc"))
     doc = F.when(parsed, F.col("_doc"))
+    raw_items = page_items(doc)
     out = with_doc.withColumns(
         {
             "parsed": parsed,
             "stat": page_stat(doc),
             "code": page_code(doc),
-            "items": page_items(doc),
+            "n_items": F.array_size(raw_items),
+            "items": F.transform(raw_items, _slim_item),
         }
-    ).withColumn("n_items", F.array_size("items"))
+    )
     return out.drop("_doc", "body")
 
 
@@ -59,8 +75,12 @@ def page_status(parsed_pages: DataFrame) -> DataFrame:
 
 
 def route_pages(pages: DataFrame) -> DataFrame:
-    """Distinct landed rows with their status and code."""
-    return page_status(parse_pages(distinct_pages(pages)))
+    """Distinct landed rows with their status and code.
+
+    Bodies are parsed where they are read and only the parsed, slimmed rows
+    are shuffled to drop rows landed twice.
+    """
+    return distinct_pages(page_status(parse_pages(pages)))
 
 
 def good_pages(pages: DataFrame) -> DataFrame:
@@ -72,15 +92,16 @@ def flatten_items(routed: DataFrame) -> DataFrame:
 
     Fields are text (numbers as their text); absent and JSON null both give
     null, and ``has_tags`` tells whether ``tags`` was present. ``item`` keeps
-    the element as a variant.
+    the element as a variant when it lacks an id or an owner.
     """
     good = routed.where(F.col("status") == "ok")
     exploded = good.select(
-        "page_id", "area_id", "fetched_at", F.posexplode("items").alias("pos", "item")
+        "page_id", "area_id", "fetched_at", F.posexplode("items").alias("pos", "_it")
+    )
+    fields = [F.col(f"_it.{f}").alias(f) for f in (*ITEM_FIELDS, "has_tags", "item")]
+    return exploded.select(
+        "page_id", "area_id", "fetched_at", F.col("pos").cast("int").alias("pos"), *fields
     )
-    fields = {f: item_text(F.col("item"), f) for f in ITEM_FIELDS}
-    fields["has_tags"] = item_has(F.col("item"), "tags")
-    return exploded.withColumns(fields).withColumn("pos", F.col("pos").cast("int"))
 
 
 def area_labels(areas: DataFrame) -> DataFrame:
