@@ -152,3 +152,19 @@ def test_encoded_events_parse_back(spark):
     values = [r[0] for r in df.select(encode_event()).collect()]
     assert [tuple(json.loads(v).values()) for v in values] == rows
     assert all(len(json.loads(v)) == 6 for v in values)
+
+
+def test_console_cells_look_like_sparks(spark):
+    import io
+
+    from tagpulse.sources.sinks import print_table
+
+    df = spark.createDataFrame(
+        [((dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 0, 1)), None, "")],
+        "window struct<start: timestamp, end: timestamp>, lat string, tag string",
+    )
+    out = io.StringIO()
+    print_table(df, title="Batch: 0", out=out)
+    lines = out.getvalue().splitlines()
+    assert lines[1] == "Batch: 0"
+    assert lines[-2:] == ["|window|lat|tag|", "|{2024-01-01 00:00:00, 2024-01-01 00:01:00}|NULL||"]
