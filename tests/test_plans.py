@@ -52,3 +52,18 @@ def test_report_view_keeps_the_group_limit(spark):
     counts = read_table(spark, data_dir("sf0.01"), "window_counts")
     plan = plan_of(report.report_sql(spark, counts))
     assert plan.count("WindowGroupLimit") == 2
+
+
+def test_window_counts_combine_before_every_shuffle(spark):
+    plan = plan_of(messages.window_tag_counts(spark, data_dir("sf0.01")))
+    lines = [line.strip() for line in plan.splitlines()]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    for i in exchanges:
+        below = next(line for line in lines[i + 1:] if "HashAggregate" in line or "Generate" in line)
+        assert "partial_" in below
+
+
+def test_area_matching_joins_without_shuffling_points(spark):
+    plan = plan_of(ingest.assign_photos_to_areas(spark, data_dir("sf0.01")))
+    assert "BroadcastHashJoin" in plan and "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
