@@ -67,7 +67,7 @@ def parse_search_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct landed rows with their status; failed and malformed answers are
     written apart, with their retry class, for the fetcher."""
-    routed = Inputs(spark, tables_dir).routed().select("page_id", "area_id", "code", "status")
+    routed = Inputs(spark, tables_dir).keep().routed().select("page_id", "area_id", "code", "status")
     out = out_dir or run_dir(spark, "failed_pages")
     routed.where(F.col("status") != "ok").write.mode("overwrite").parquet(out)
     return routed
