@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import chat, decontamination, packing, tokens, warc
+from tagpulse.llm import chat, decontamination, neighbours, packing, personal_data, secret_scan, set_join, spans, tokens, toxicity, warc
 from tagpulse.llm.text import read_corpus
 from tagpulse.session import run_dir
 
@@ -15,6 +15,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 #: Documents with more tokens than this are marked as over the limit.
 TOKEN_LIMIT = 512
+#: Documents from this score on count as toxic.
+TOXIC_SCORE = 0.7
 
 
 def tokenizer_file(name: str) -> str:
@@ -56,3 +58,48 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_dir(spark, "warc")
     warc.write_archive(read_corpus(spark, tables_dir, "pages"), folder)
     return warc.read_archive(spark, folder)
+
+
+def in_training(id_column: str = "doc_id"):
+    """Whether a row's label may be learned from; the others are held out."""
+    return F.crc32(F.col(id_column).cast("string").cast("binary")) % 3 != 1
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from two thirds of the labels."""
+    documents = read_corpus(spark, tables_dir, "documents")
+    model = toxicity.train_toxicity(documents, read_corpus(spark, tables_dir, "labels").where(in_training()))
+    return toxicity.score_documents(documents, model).select(
+        "doc_id", F.coalesce(~in_training(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    )
+
+
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    groups = set_join.group_similar(read_corpus(spark, tables_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
+
+
+def span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts of the patterns' finds by kind, their digest, and all spans as text."""
+    base = F.filter("spans", lambda s: s["base"])
+    names = F.transform(base, lambda s: s["kind"])
+    counts = [F.size(F.filter(names, lambda name: name == F.lit(kind))).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(spans.listed(base), 256).alias("base_sha256"), spans.listed(F.col("spans")).alias("spans"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail addresses, IP addresses, card and telephone numbers in every document."""
+    documents = read_corpus(spark, tables_dir, "documents")
+    return span_report(personal_data.find_personal_data(documents, personal_data.train_field(documents)), personal_data.KINDS)
+
+
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, access keys and other secrets in every document."""
+    documents = read_corpus(spark, tables_dir, "documents")
+    return span_report(secret_scan.scan_secrets(documents, secret_scan.train_tagger(documents)), ("assign", "access", "hex"))
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding among all others."""
+    return neighbours.find_neighbours(read_corpus(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tagpulse.session import run_dir
+
 #: Text handled at once inside a task; one longer text is a block of its own.
 BLOCK_BYTES = 2 << 20
 #: Bytes in one Arrow batch between the JVM and Python.
@@ -128,3 +130,10 @@ def shingle_sets(texts: pa.Array, words_per_shingle: int) -> list[np.ndarray]:
         else:
             out.append(np.zeros(0, np.uint64))
     return out
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in a new folder below the checkpoint root, which cuts its lineage."""
+    folder = run_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
