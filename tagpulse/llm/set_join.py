@@ -129,6 +129,13 @@ def compare_pairs(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     return pairs.join(left, "x").join(right, "y").select("x", "y", "x_text", "y_text").mapInArrow(run, "x BIGINT, y BIGINT, shared BIGINT, together BIGINT, size BIGINT")
 
 
+def join_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after further ``links`` (x, y)."""
+    if links.isEmpty():
+        return groups
+    return connected_components(links.select("x", "y").unionByName(groups.select(F.col("node").alias("x"), F.col("component").alias("y"))), "x", "y")
+
+
 def group_similar(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = SHINGLE_WORDS, threshold: Fraction = THRESHOLD
 ) -> DataFrame:
@@ -159,30 +166,53 @@ def group_similar(
     lists = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key", "first")
     members = written(keys.join(lists, "key"), "inverted-lists")
 
-    linked = F.col("shared") * threshold.denominator >= F.col("together") * threshold.numerator
-    pairs = members.where("id <> first").select(F.col("id").alias("x"), F.col("first").alias("y")).distinct()
-    listed = members.select("id").distinct()
-    texts = written(texts.join(listed, "id", "left_semi"), "listed-texts")
+    linked = (F.col("shared") * threshold.denominator >= F.col("together") * threshold.numerator) & (F.col("together") > 0)
+    texts = written(texts.join(members.select("id").distinct(), "id", "left_semi"), "listed-texts")
+
+    def label(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``members`` with their components, and the lists that still hold more than one."""
+        labelled = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        return labelled, split.select("key")
+
+    # First every document is compared with one other: the smallest id on any of its lists.
+    pairs = members.groupBy(F.col("id").alias("x")).agg(F.min("first").alias("y")).where("x <> y")
     compared = written(compare_pairs(pairs, texts, words), "compared")
-    groups = connected_components(compared.where(linked & (F.col("together") > 0)), "x", "y")
-
-    # What is still apart within a list; whoever differs in similarity to its first document
-    # by more than a link allows can't link (Jaccard distance is a metric).
-    labelled = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    measured = compared.select(F.col("x").alias("id"), F.col("y").alias("first"), "size", (F.col("shared") / F.col("together")).alias("near"))
-    apart = written(labelled.where("id <> first").join(split, "key", "left_semi").join(measured, ["id", "first"]), "apart")
+    groups = connected_components(compared.where(linked), "x", "y")
+
+    # Then with the smallest id of each list where it's still apart from that.
+    labelled, split = label(groups)
+    heads = labelled.where("id = first").select("key", F.col("component").alias("head"))
+    pairs = labelled.join(split, "key", "left_semi").join(heads, "key").where("component <> head").select(F.col("id").alias("x"), F.col("first").alias("y")).distinct()
+    further = written(compare_pairs(pairs.join(compared, ["x", "y"], "left_anti"), texts, words), "compared")
+    compared = compared.unionByName(further)
+    groups = join_groups(groups, further.where(linked))
+
+    # Last, what is still apart within a list, unless one of these shows that it can't link:
+    # - Jaccard distance is a metric, so both are about as similar to the list's first document.
+    # - Linked sets share a number of their first shingles, by how many are left after these.
+    labelled, split = label(groups)
+    facts = members.groupBy("id").agg(F.count("*").alias("listed")).join(
+        profile.where(F.col("size") > LARGEST_LIGHT).groupBy("id").agg(F.min("size").alias("size"), F.max("size").alias("most")).where("size = most"), "id"
+    )
+    measured = compared.select(F.col("x").alias("id"), F.col("y").alias("first"), (F.col("shared") / F.col("together")).alias("near"))
+    apart = labelled.where("id <> first").join(split, "key", "left_semi").join(measured, ["id", "first"], "left").join(facts.drop("most"), "id", "left")
+    apart = written(apart, "apart")
     a, b = apart.alias("a"), apart.alias("b")
-    ratio = float(threshold)
-    more = a.join(
-        b,
-        (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
-        & (F.abs(F.col("a.near") - F.col("b.near")) <= 1 - ratio + 1e-9)
-        & (F.col("a.size") >= F.col("b.size") * (ratio - 1e-9)) & (F.col("b.size") >= F.col("a.size") * (ratio - 1e-9)),
-    ).select(F.col("a.id").alias("x"), F.col("b.id").alias("y")).distinct()
-    late = written(compare_pairs(more, texts, words).where(linked), "late-links")
-    if not late.isEmpty():
-        groups = connected_components(late.select("x", "y").unionByName(groups.select(F.col("node").alias("x"), F.col("component").alias("y"))), "x", "y")
+    ratio, slack = float(threshold), 1e-6
+    need = (F.col("a.size") + F.col("b.size")) * (ratio / (1 + ratio)) - slack
+    rest = F.ceil(F.greatest("a.size", "b.size") * ratio - slack) - 1
+    apart_still = (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
+    possible = [
+        F.abs(F.col("a.near") - F.col("b.near")) <= 1 - ratio + slack,
+        F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * ratio - slack,
+        F.least("a.listed", "b.listed") + rest >= need,
+    ]
+    for condition in possible:
+        apart_still &= F.coalesce(condition, F.lit(True))
+    more = a.join(b, apart_still).groupBy(F.col("a.id").alias("x"), F.col("b.id").alias("y"))
+    more = more.agg(F.count("*").alias("common"), F.first(need - rest).alias("least")).where("least is null or common >= least").select("x", "y")
+    groups = join_groups(groups, written(compare_pairs(more, texts, words).where(linked), "late-links"))
     sizes = profile.where("size is not null").select("id", "size")
     return sizes.join(groups, sizes["id"] == groups["node"], "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component")

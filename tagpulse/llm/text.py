@@ -133,7 +133,15 @@ def shingle_sets(texts: pa.Array, words_per_shingle: int) -> list[np.ndarray]:
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a table in a new folder below the checkpoint root, which cuts its lineage."""
-    folder = run_dir(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    """``df`` as a table in a new folder below the checkpoint root, which cuts its lineage.
+
+    The shuffle files behind it are removed as soon as it's written.
+    """
+    spark, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    folder, before = run_dir(spark, name), spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.schema(df.schema).parquet(folder)
