@@ -19,7 +19,7 @@ from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.llm.components import connected_components
@@ -104,7 +104,7 @@ def choose_boundary(profile: DataFrame, threshold: Fraction) -> int:
 
 
 def compare_pairs(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """``pairs`` (x, y) with the sizes of their shingle sets' intersection, union and of x's set."""
+    """``pairs`` (x, y) with the sizes of their shingle sets' intersection and union."""
 
     def run(batches):
         known: dict[int, np.ndarray] = {}
@@ -121,12 +121,26 @@ def compare_pairs(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
                         both.append([known[i] for i in ids])
                     shared = [len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*both)]
                     union = [len(a) + len(b) - n for a, b, n in zip(*both, shared)]
-                    yield pa.RecordBatch.from_arrays([part.column("x"), part.column("y"), pa.array(shared, pa.int64()), pa.array(union, pa.int64()), pa.array(list(map(len, both[0])), pa.int64())], names=["x", "y", "shared", "together", "size"])
+                    yield pa.RecordBatch.from_arrays([part.column("x"), part.column("y"), pa.array(shared, pa.int64()), pa.array(union, pa.int64())], names=["x", "y", "shared", "together"])
                     if sum(map(len, known.values())) > 1_000_000:
                         known.clear()
 
     left, right = (texts.select(F.col("id").alias(c), F.col("text").alias(f"{c}_text")) for c in "xy")
-    return pairs.join(left, "x").join(right, "y").select("x", "y", "x_text", "y_text").mapInArrow(run, "x BIGINT, y BIGINT, shared BIGINT, together BIGINT, size BIGINT")
+    return pairs.join(left, "x").join(right, "y").select("x", "y", "x_text", "y_text").mapInArrow(run, "x BIGINT, y BIGINT, shared BIGINT, together BIGINT")
+
+
+def may_link(a: str, b: str, threshold: Fraction) -> tuple[Column, Column]:
+    """Whether documents ``a`` and ``b`` can link by their sizes and by how many of their keys are on lists,
+    and how many keys they have to share at least.
+
+    Of the shingles that two sets share, all but those behind the longer set's keys are among
+    the keys of both. True where the facts of either are unknown.
+    """
+    ratio, slack = float(threshold), 1e-6
+    sizes = [F.col(f"{x}.size") for x in (a, b)]
+    common = (sizes[0] + sizes[1]) * (ratio / (1 + ratio)) - F.ceil(F.greatest(*sizes) * ratio - slack) + 1 - slack
+    possible = (F.least(*sizes) >= F.greatest(*sizes) * ratio - slack) & (F.least(f"{a}.listed", f"{b}.listed") >= common)
+    return F.coalesce(possible, F.lit(True)), common
 
 
 def join_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -175,44 +189,41 @@ def group_similar(
         split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         return labelled, split.select("key")
 
+    # What is known of documents without their texts; not of small sets, which have other keys.
+    heavy = profile.where(F.col("size") > LARGEST_LIGHT).groupBy("id").agg(F.min("size").alias("size"), F.max("size").alias("most"))
+    facts = written(members.groupBy("id").agg(F.count("*").alias("listed")).join(heavy.where("size = most").drop("most"), "id"), "facts")
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        known = pairs.join(facts.alias("a"), F.col("x") == F.col("a.id"), "left").join(facts.alias("b"), F.col("y") == F.col("b.id"), "left")
+        return written(compare_pairs(known.where(may_link("a", "b", threshold)[0]).select("x", "y"), texts, words), "compared")
+
     # First every document is compared with one other: the smallest id on any of its lists.
     pairs = members.groupBy(F.col("id").alias("x")).agg(F.min("first").alias("y")).where("x <> y")
-    compared = written(compare_pairs(pairs, texts, words), "compared")
+    compared = compare(pairs)
     groups = connected_components(compared.where(linked), "x", "y")
 
     # Then with the smallest id of each list where it's still apart from that.
     labelled, split = label(groups)
     heads = labelled.where("id = first").select("key", F.col("component").alias("head"))
     pairs = labelled.join(split, "key", "left_semi").join(heads, "key").where("component <> head").select(F.col("id").alias("x"), F.col("first").alias("y")).distinct()
-    further = written(compare_pairs(pairs.join(compared, ["x", "y"], "left_anti"), texts, words), "compared")
+    further = compare(pairs.join(compared, ["x", "y"], "left_anti"))
     compared = compared.unionByName(further)
     groups = join_groups(groups, further.where(linked))
 
-    # Last, what is still apart within a list, unless one of these shows that it can't link:
-    # - Jaccard distance is a metric, so both are about as similar to the list's first document.
-    # - Linked sets share a number of their first shingles, by how many are left after these.
+    # Last, what is still apart within a list. Jaccard distance is a metric, so two linked
+    # documents are also about as similar to the list's first document.
     labelled, split = label(groups)
-    facts = members.groupBy("id").agg(F.count("*").alias("listed")).join(
-        profile.where(F.col("size") > LARGEST_LIGHT).groupBy("id").agg(F.min("size").alias("size"), F.max("size").alias("most")).where("size = most"), "id"
-    )
     measured = compared.select(F.col("x").alias("id"), F.col("y").alias("first"), (F.col("shared") / F.col("together")).alias("near"))
-    apart = labelled.where("id <> first").join(split, "key", "left_semi").join(measured, ["id", "first"], "left").join(facts.drop("most"), "id", "left")
+    apart = labelled.where("id <> first").join(split, "key", "left_semi").join(measured, ["id", "first"], "left").join(facts, "id", "left")
     apart = written(apart, "apart")
-    a, b = apart.alias("a"), apart.alias("b")
-    ratio, slack = float(threshold), 1e-6
-    need = (F.col("a.size") + F.col("b.size")) * (ratio / (1 + ratio)) - slack
-    rest = F.ceil(F.greatest("a.size", "b.size") * ratio - slack) - 1
-    apart_still = (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
-    possible = [
-        F.abs(F.col("a.near") - F.col("b.near")) <= 1 - ratio + slack,
-        F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * ratio - slack,
-        F.least("a.listed", "b.listed") + rest >= need,
-    ]
-    for condition in possible:
-        apart_still &= F.coalesce(condition, F.lit(True))
-    more = a.join(b, apart_still).groupBy(F.col("a.id").alias("x"), F.col("b.id").alias("y"))
-    more = more.agg(F.count("*").alias("common"), F.first(need - rest).alias("least")).where("least is null or common >= least").select("x", "y")
-    groups = join_groups(groups, written(compare_pairs(more, texts, words).where(linked), "late-links"))
+    possible, common = may_link("a", "b", threshold)
+    near = F.coalesce(F.abs(F.col("a.near") - F.col("b.near")) <= 1 - float(threshold) + 1e-6, F.lit(True))
+    pairs = apart.alias("a").join(
+        apart.alias("b"),
+        (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component")) & near & possible,
+    )
+    pairs = pairs.groupBy(F.col("a.id").alias("x"), F.col("b.id").alias("y")).agg(F.count("*").alias("common"), F.first(common).alias("least"))
+    groups = join_groups(groups, compare(pairs.where("least is null or common >= least").select("x", "y")).where(linked))
     sizes = profile.where("size is not null").select("id", "size")
     return sizes.join(groups, sizes["id"] == groups["node"], "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component")
