@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # The photo event as published on the topic: six string fields, in this order.
 EVENT_FIELDS = ("photo_id", "owner", "tags", "lat", "lon", "date_taken")
 EVENT_SCHEMA = StructType([StructField(name, StringType()) for name in EVENT_FIELDS])
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Event time is text in this pattern, read as UTC; tags are separated by one space.
 TAKEN_PATTERN = "yyyy-MM-dd HH:mm:ss"
 TAG_SEPARATOR = " "
@@ -31,7 +33,10 @@ def parse_event(text: Column | str) -> Column:
     its shortest decimal text; null, empty, malformed or non-object text gives
     all six fields null.
     """
-    return F.from_json(_col(text), EVENT_SCHEMA)
+    # As the first of two array elements, text after the object shows: it breaks the array
+    # or adds an element.
+    wrapped = F.from_json(F.concat(F.lit("["), _col(text), F.lit(",{}]")), ArrayType(EVENT_SCHEMA), STRICT_JSON)
+    return F.get(F.get(F.filter(F.array(wrapped), lambda parsed: F.size(parsed) == 2), 0), 0)
 
 
 def encode_event(*fields: Column | str) -> Column:
@@ -43,7 +48,9 @@ def encode_event(*fields: Column | str) -> Column:
 def taken_time(text: Column | str) -> Column:
     """Event time from ``yyyy-MM-dd HH:mm:ss`` text; null unless it matches exactly
     and names a real calendar time. Needs the session time zone pinned to UTC."""
-    return F.try_to_timestamp(_col(text), F.lit(TAKEN_PATTERN))
+    # The pattern alone would also take a signed year of more than four digits.
+    plain = F.when(F.length(_col(text)) == len("2024-06-15 18:00:00"), _col(text))
+    return F.try_to_timestamp(plain, F.lit(TAKEN_PATTERN))
 
 
 def trimmed_taken_time(text: Column | str) -> Column:

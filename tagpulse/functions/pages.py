@@ -17,7 +17,15 @@ FATAL_CODES = (100, 111, 112, 114, 115, 116)
 
 
 def parse_body(body: Column) -> Column:
-    return F.try_parse_json(body)
+    """The body as a variant; null unless it's one JSON value with nothing after it."""
+    # As the first of two array elements, text after the value breaks the array or adds one.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",{}]")))
+
+    def element(doc: Column, at: int) -> Column:
+        return F.variant_get(doc, f"$[{at}]", "variant")
+
+    alone = F.filter(F.array(wrapped), lambda doc: element(doc, 1).isNotNull() & element(doc, 2).isNull())
+    return element(F.get(alone, 0), 0)
 
 
 def page_is_object(body: Column, doc: Column) -> Column:

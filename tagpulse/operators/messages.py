@@ -95,21 +95,17 @@ def quarantine_reasons(topic: DataFrame) -> DataFrame:
     ``unparsable`` (null, empty, malformed or not a JSON object), ``no
     photo_id`` (absent or JSON null), ``bad date_taken`` (no valid time).
 
-    The payload is parsed once, into a variant, inside a generator: the
+    The payload is parsed once, as every event is, inside a generator: the
     filter on the reason then stays above the parse instead of being pushed
     below it and parsing every payload a second time.
     """
     text = payload_text("payload")
-    parsed = F.struct(text.alias("json_str"), F.try_parse_json(text).alias("doc"))
+    parsed = F.struct(text.alias("json_str"), parse_event(text).alias("event"))
     rows = topic.select(*POSITION, F.inline(F.array(parsed)))
-    is_object = F.col("doc").isNotNull() & F.col("json_str").rlike(r"^[\t\n\r ]*\{")
-    photo_id = F.variant_get(F.col("doc"), "$.photo_id", "variant")
-    no_id = photo_id.isNull() | F.is_variant_null(photo_id)
-    taken = taken_time(F.try_variant_get(F.col("doc"), "$.date_taken", "string"))
     reason = (
-        F.when(~F.coalesce(is_object, F.lit(False)), F.lit("unparsable"))
-        .when(no_id, F.lit("no photo_id"))
-        .when(taken.isNull(), F.lit("bad date_taken"))
+        F.when(F.col("event").isNull(), F.lit("unparsable"))
+        .when(F.col("event.photo_id").isNull(), F.lit("no photo_id"))
+        .when(taken_time(F.col("event.date_taken")).isNull(), F.lit("bad date_taken"))
     )
     flagged = rows.select(*POSITION, reason.alias("reason"), "json_str")
     return flagged.where(F.col("reason").isNotNull())

@@ -117,6 +117,11 @@ def area_labels(areas: DataFrame) -> DataFrame:
     )
 
 
+def _degrees(name: str) -> Column:
+    """Text as a number; null unless it's a plain decimal (a cast alone takes ``37.7d`` and ``NaN`` too)."""
+    return F.when(F.col(name).rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), F.col(name).try_cast("double"))
+
+
 def normalize_items(items: DataFrame, areas: DataFrame) -> DataFrame:
     """Items with id and owner shaped as photo events of their area.
 
@@ -134,8 +139,8 @@ def normalize_items(items: DataFrame, areas: DataFrame) -> DataFrame:
         "owner",
         F.when(F.col("has_tags"), F.col("tags")).otherwise(F.lit("")).alias("tags"),
         F.col("datetaken").alias("date_taken"),
-        F.col("latitude").try_cast("double").alias("photo_lat"),
-        F.col("longitude").try_cast("double").alias("photo_lon"),
+        _degrees("latitude").alias("photo_lat"),
+        _degrees("longitude").alias("photo_lon"),
         F.col("context").try_cast("int").alias("geo_context"),
     )
     return shaped.join(broadcast_if_small(area_labels(areas)), "area_id", "left")

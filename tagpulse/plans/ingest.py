@@ -3,6 +3,8 @@ judge items, publish new photo events, advance seen ids and cursors."""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tagpulse.operators.ranking import top_tags
 from tagpulse.operators.windows import count_tags, with_bound_text
 from tagpulse.session import pin_utc, run_dir
 from tagpulse.sources.sinks import publish_messages, read_messages
-from tagpulse.sources.tables import read_table
+from tagpulse.sources.tables import read_if_present, read_table, read_version, write_version
 
 # False-positive rate the seen-id Bloom filter is designed for: half of the
 # 0.001 budget, so the realised rate stays under budget with high probability.
@@ -24,22 +26,41 @@ STATUSES = ("ok", "retryable", "fatal", "unhandled", "malformed")
 
 
 class Inputs:
-    """The ingest tables of one folder, read with their fixed schemas.
+    """The ingest tables of one folder, each opened when it's first needed.
+
+    Seen ids and cursors come from what earlier runs saved below ``state_dir``, else from
+    the tables, else they start empty.
 
     ``keep()`` materialises the parsed pages once (a reliable checkpoint in
     the session's checkpoint folder), so jobs that use pages several times
     parse each body once.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, state_dir: str | None = None):
         pin_utc(spark)
-        self.spark = spark
-        self.pages = read_table(spark, tables_dir, "search_pages")
-        self.areas = read_table(spark, tables_dir, "search_areas")
-        self.cursors_table = read_table(spark, tables_dir, "ingest_cursors")
-        self.seen = read_table(spark, tables_dir, "seen_photos")
+        self.spark, self.tables_dir, self.state_dir = spark, tables_dir, state_dir
         self._routed: DataFrame | None = None
 
+    @cached_property
+    def pages(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, "search_pages")
+
+    @cached_property
+    def areas(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, "search_areas")
+
+    @cached_property
+    def cursors_table(self) -> DataFrame:
+        return self._saved("cursors", "ingest_cursors")
+
+    @cached_property
+    def seen(self) -> DataFrame:
+        return self._saved("seen_photos", "seen_photos")
+
+    def _saved(self, folder: str, name: str) -> DataFrame:
+        saved = read_version(self.spark, f"{self.state_dir}/{folder}", name) if self.state_dir else None
+        return saved if saved is not None else read_if_present(self.spark, self.tables_dir, name)
+
     def keep(self) -> "Inputs":
         self._routed = pg.route_pages(self.pages).checkpoint(eager=True)
         return self
@@ -196,9 +217,11 @@ def run_ingest(inputs: Inputs, state_dir: str, bootstrap_servers: str | None = N
     1. failed and malformed answers are written apart with their retry class;
     2. new events are published as JSON messages (an id already in the message
        folder is not published again);
-    3. the seen-id table is rewritten with the published ids;
+    3. a new version of the seen-id table is saved with the published ids;
     4. each area's next cursor is saved.
 
+    The next run with the same ``state_dir`` starts from these.
+
     Events go first, so a crash before steps 3-4 only makes the next run
     re-read pages whose events are already published, and step 2 skips them.
     """
@@ -211,20 +234,19 @@ def run_ingest(inputs: Inputs, state_dir: str, bootstrap_servers: str | None = N
     messages = winners.select("photo_id", encode_event(*EVENT_FIELDS).alias("value"))
     publish_messages(spark, messages, folder=f"{state_dir}/messages", bootstrap_servers=bootstrap_servers)
     new_ids = winners.select("photo_id", "area_id", F.col("fetched_at").alias("seen_at"))
-    ing.merge_seen(inputs.seen, new_ids).write.mode("overwrite").parquet(f"{state_dir}/seen_photos")
+    write_version(ing.merge_seen(inputs.seen, new_ids), f"{state_dir}/seen_photos")
     returned = ing.returned_items(inputs.items())
     nxt = ing.next_cursors(inputs.cursors(), returned)
-    nxt.select(
-        "area_id", time_text("next_time").alias("min_taken_date"), F.current_timestamp().alias("saved_at")
-    ).write.mode("overwrite").parquet(f"{state_dir}/cursors")
+    saved = nxt.select("area_id", time_text("next_time").alias("min_taken_date"), F.current_timestamp().alias("saved_at"))
+    write_version(saved, f"{state_dir}/cursors")
     return winners
 
 
 def ingest_search_pages(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """New photo events from landed answers, skipping photos already seen;
     publishes them and advances seen ids and cursors under ``state_dir``."""
-    inputs = Inputs(spark, tables_dir).keep()
-    winners = run_ingest(inputs, state_dir or run_dir(spark, "ingest"))
+    state = state_dir or run_dir(spark, "ingest")
+    winners = run_ingest(Inputs(spark, tables_dir, state).keep(), state)
     return winners.select(*EVENT_FIELDS)
 
 
@@ -232,10 +254,9 @@ def merge_seen_ids(spark: SparkSession, tables_dir: str, state_dir: str | None =
     """The seen-id table with this run's published ids upserted. It is written
     by the ingest run under ``state_dir`` after the events are published, and
     read back from there."""
-    inputs = Inputs(spark, tables_dir).keep()
     state = state_dir or run_dir(spark, "ingest")
-    run_ingest(inputs, state)
-    return spark.read.parquet(f"{state}/seen_photos").select("photo_id", "area_id", "seen_at")
+    run_ingest(Inputs(spark, tables_dir, state).keep(), state)
+    return read_version(spark, f"{state}/seen_photos", "seen_photos").select("photo_id", "area_id", "seen_at")
 
 
 def publish_events(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

@@ -156,10 +156,10 @@ def backfill_window_counts(
         "window_date", F.to_date(F.col("window.start"))
     )
     out = out_dir or run_dir(spark, "backfill_window_counts")
-    counts.select(*BOUNDED_COUNT_COLUMNS, "window_date").write.mode("overwrite").partitionBy(
-        "window_date"
-    ).parquet(out)
-    return spark.read.parquet(out).select(*BOUNDED_COUNT_COLUMNS)
+    table = counts.select(*BOUNDED_COUNT_COLUMNS, "window_date")
+    # Static, so that dates which the new counts lack go too.
+    table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("window_date").parquet(out)
+    return spark.read.schema(table.schema).parquet(out).select(*BOUNDED_COUNT_COLUMNS)
 
 
 def quarantine_bad_messages(

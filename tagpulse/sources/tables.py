@@ -7,9 +7,11 @@ stable across runs; column pruning and filters still reach the Parquet scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tagpulse.session import is_directory
+from tagpulse.session import is_directory, path_exists
 
 SCHEMAS = {
     "search_areas": (
@@ -38,6 +40,36 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the complete versions below ``folder``, oldest first."""
+    if not path_exists(spark, folder):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = sorted(status.getPath().getName() for status in found)
+    return [name for name in names if path_exists(spark, f"{folder}/{name}/_SUCCESS")]
+
+
+def read_version(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """The newest complete version of table ``name`` written below ``folder``, or None."""
+    versions = _versions(spark, folder)
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{versions[-1]}") if versions else None
+
+
+def write_version(df: DataFrame, folder: str) -> None:
+    """Add a version; older ones stay, so a crash or a reader of the last one loses nothing."""
+    versions = _versions(df.sparkSession, folder)
+    number = int(versions[-1].split("-")[0]) + 1 if versions else 1
+    df.write.parquet(f"{folder}/{number:08d}-{uuid.uuid4().hex[:8]}")
+
+
+def read_if_present(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table, or no rows where it doesn't exist yet."""
+    if path_exists(spark, table_path(tables_dir, name)):
+        return read_table(spark, tables_dir, name)
+    return spark.createDataFrame([], SCHEMAS[name])
+
+
 def stream_table(
     spark: SparkSession,
     tables_dir: str,
