@@ -22,6 +22,8 @@ LABELS = (*KINDS, None)
 #: Documents whose patterns the field learns from, at most.
 TRAINING_ROWS = 4_000
 ROUNDS = 8
+#: How much likelier tokens that resemble each other are to agree, before any evidence.
+AGREE = 200
 #: Probability from which the field's finds are reported.
 SURE = 0.9
 
@@ -137,16 +139,21 @@ class SkipChainField:
             skip.extend(s)
         if not found:
             return
-        features, truth = np.array([n.features for n in found]), np.eye(len(LABELS))[[n.known for n in found]]
+        labels = np.array([n.known for n in found])
+        # That no pattern fits a token which resembles a find says nothing about the token.
+        mixed = {pair for pair in skip if len({labels[i] < len(KINDS) for i in pair}) == 2}
+        doubtful, skip = {i for pair in mixed for i in pair}, [pair for pair in skip if pair not in mixed]
+        use = np.array([known < len(KINDS) or i not in doubtful for i, known in enumerate(labels)])
+        features, truth = np.array([n.features for n in found])[use], np.eye(len(LABELS))[labels[use]]
         for _ in range(steps):
             self.table.step(features, softmax(self.table.rate(features)) - truth)
-        labels, share = np.array([n.known for n in found]), truth.mean(axis=0) + 1e-3
+        share = truth.mean(axis=0) + 1e-3
         for name, pairs, start in (("chain", chain, 50.0), ("skip", skip, 5.0)):
-            met = start * (np.outer(share, share) + (name == "skip") * np.diag(share) * 4)
+            met = start * (np.outer(share, share) + (name == "skip") * np.diag(share) * AGREE)
             for a, b in pairs:
                 met[labels[a], labels[b]] += 1
                 met[labels[b], labels[a]] += 1
-            setattr(self, name, np.clip(np.log(met / met.sum() / np.outer(share, share)), -3, 3))
+            setattr(self, name, np.clip(np.log(met / met.sum() / np.outer(share, share)), -8, 8))
 
     def beliefs(self, features: np.ndarray, known: np.ndarray, chain: list[tuple[int, int]], skip: list[tuple[int, int]]) -> np.ndarray:
         """Label probabilities after loopy sum-product message passing over all edges at once.
