@@ -19,7 +19,7 @@ from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.llm.components import connected_components
@@ -129,9 +129,8 @@ def compare_pairs(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     return pairs.join(left, "x").join(right, "y").select("x", "y", "x_text", "y_text").mapInArrow(run, "x BIGINT, y BIGINT, shared BIGINT, together BIGINT")
 
 
-def may_link(a: str, b: str, threshold: Fraction) -> tuple[Column, Column]:
-    """Whether documents ``a`` and ``b`` can link by their sizes and by how many of their keys are on lists,
-    and how many keys they have to share at least.
+def may_link(a: str, b: str, threshold: Fraction, keys: str = "listed") -> Column:
+    """Whether documents ``a`` and ``b`` can link by their sizes and by how many ``keys`` they have left to share.
 
     Of the shingles that two sets share, all but those behind the longer set's keys are among
     the keys of both. True where the facts of either are unknown.
@@ -139,8 +138,8 @@ def may_link(a: str, b: str, threshold: Fraction) -> tuple[Column, Column]:
     ratio, slack = float(threshold), 1e-6
     sizes = [F.col(f"{x}.size") for x in (a, b)]
     common = (sizes[0] + sizes[1]) * (ratio / (1 + ratio)) - F.ceil(F.greatest(*sizes) * ratio - slack) + 1 - slack
-    possible = (F.least(*sizes) >= F.greatest(*sizes) * ratio - slack) & (F.least(f"{a}.listed", f"{b}.listed") >= common)
-    return F.coalesce(possible, F.lit(True)), common
+    possible = (F.least(*sizes) >= F.greatest(*sizes) * ratio - slack) & (F.least(f"{a}.{keys}", f"{b}.{keys}") >= common)
+    return F.coalesce(possible, F.lit(True))
 
 
 def join_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -186,8 +185,8 @@ def group_similar(
     def label(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
         """``members`` with their components, and the lists that still hold more than one."""
         labelled = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        return labelled, split.select("key")
+        split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("entries")).where("low < high")
+        return labelled, split.select("key", "entries")
 
     # What is known of documents without their texts; not of small sets, which have other keys.
     heavy = profile.where(F.col("size") > LARGEST_LIGHT).groupBy("id").agg(F.min("size").alias("size"), F.max("size").alias("most"))
@@ -195,7 +194,7 @@ def group_similar(
 
     def compare(pairs: DataFrame) -> DataFrame:
         known = pairs.join(facts.alias("a"), F.col("x") == F.col("a.id"), "left").join(facts.alias("b"), F.col("y") == F.col("b.id"), "left")
-        return written(compare_pairs(known.where(may_link("a", "b", threshold)[0]).select("x", "y"), texts, words), "compared")
+        return written(compare_pairs(known.where(may_link("a", "b", threshold)).select("x", "y"), texts, words), "compared")
 
     # First every document is compared with one other: the smallest id on any of its lists.
     pairs = members.groupBy(F.col("id").alias("x")).agg(F.min("first").alias("y")).where("x <> y")
@@ -214,16 +213,22 @@ def group_similar(
     # documents are also about as similar to the list's first document.
     labelled, split = label(groups)
     measured = compared.select(F.col("x").alias("id"), F.col("y").alias("first"), (F.col("shared") / F.col("together")).alias("near"))
-    apart = labelled.where("id <> first").join(split, "key", "left_semi").join(measured, ["id", "first"], "left").join(facts, "id", "left")
+    apart = labelled.where("id <> first").join(split, "key").join(measured, ["id", "first"], "left").join(facts, "id", "left")
+    # A pair is made where it first meets, going from short lists to long ones: not where both had the
+    # same list before, nor where either has too few lists left for all that they would have to share.
+    by_length = Window.partitionBy("id").orderBy("entries", "key")  # one document's lists
+    apart = apart.withColumn("before", F.lag("key").over(by_length)).withColumn(
+        "left", F.count("*").over(by_length.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    )
     apart = written(apart, "apart")
-    possible, common = may_link("a", "b", threshold)
     near = F.coalesce(F.abs(F.col("a.near") - F.col("b.near")) <= 1 - float(threshold) + 1e-6, F.lit(True))
+    first_meeting = F.coalesce(F.col("a.before") != F.col("b.before"), F.lit(True)) & may_link("a", "b", threshold, "left")
     pairs = apart.alias("a").join(
         apart.alias("b"),
-        (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component")) & near & possible,
+        (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component")) & near & first_meeting,
     )
-    pairs = pairs.groupBy(F.col("a.id").alias("x"), F.col("b.id").alias("y")).agg(F.count("*").alias("common"), F.first(common).alias("least"))
-    groups = join_groups(groups, compare(pairs.where("least is null or common >= least").select("x", "y")).where(linked))
+    pairs = pairs.select(F.col("a.id").alias("x"), F.col("b.id").alias("y")).distinct()
+    groups = join_groups(groups, compare(pairs).where(linked))
     sizes = profile.where("size is not null").select("id", "size")
     return sizes.join(groups, sizes["id"] == groups["node"], "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component")
