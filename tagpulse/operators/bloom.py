@@ -61,7 +61,7 @@ def might_contain(rows: DataFrame, key_col: str, bloom: DataFrame, shape: BloomS
     """``rows`` with ``maybe_seen``: true when every bit of its key is set.
 
     The test runs once per distinct key, so all rows of a key get the same
-    verdict. The bitmap table is broadcast when its row count (bits / 32768)
+    verdict. The bitmap table is broadcast when it
     is small, else joined with a shuffle on the bucket.
     """
     keys = rows.select(key_col).where(F.col(key_col).isNotNull()).distinct()
@@ -71,7 +71,7 @@ def might_contain(rows: DataFrame, key_col: str, bloom: DataFrame, shape: BloomS
         F.floor(F.col("_p") / BITS_PER_BUCKET).alias("bucket"),
         F.pmod("_p", F.lit(BITS_PER_BUCKET)).alias("_bit"),
     )
-    hit = probes.join(broadcast_if_small(bloom, 100_000), "bucket", "left")
+    hit = probes.join(broadcast_if_small(bloom), "bucket", "left")
     byte_at = F.col("bits").substr(F.floor(F.col("_bit") / 8).cast("int") + 1, F.lit(1))
     byte = F.conv(F.hex(byte_at), 16, 10).cast("int")
     weight = F.pow(F.lit(2), F.col("_bit") % 8).cast("int")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions import haversine_km, taken_time, trimmed_taken_time
 from tagpulse.operators.common import broadcast_if_small
+from tagpulse.operators.ordering import number_rows
 
 # Degrees of latitude per kilometre on the sphere used for distances.
 _KM_PER_DEGREE = math.pi * 6371.0088 / 180.0
@@ -195,19 +196,20 @@ def assign_to_areas(points: DataFrame, areas: DataFrame, cell_deg: float = 0.5)
     return inside.groupBy("photo_id", "area_id").agg(F.min("distance_km").alias("distance_km"))
 
 
-def running_cursor(page_max: DataFrame, start: DataFrame, block_width: int = 1 << 16) -> DataFrame:
+def running_cursor(page_max: DataFrame, start: DataFrame, block_rows: int = 1 << 16) -> DataFrame:
     """Cursor in force for each page of an area, when pages are taken in
     ``page_id`` order and the cursor moves to the later of itself and each
     taken page's newest time.
 
     ``page_max`` has ``area_id, page_id, page_newest`` (null when the page
     returned nothing); ``start`` has ``area_id, cursor_time``. A two-level
-    prefix scan: pages are cut into blocks of ``page_id`` ranges, block maxima
+    prefix scan: pages are numbered and cut into blocks of ``block_rows``, block maxima
     and counts are scanned per area (one row per block), then pages are
     scanned inside their (area, block), so no task scans all pages of a hot
     area. ``round`` is the page's 1-based position in its area's order.
     """
-    blocked = page_max.withColumn("_block", F.floor(F.col("page_id") / block_width))
+    numbered = number_rows(page_max, [F.col("area_id"), F.col("page_id")], "_seq")
+    blocked = numbered.withColumn("_block", F.floor(F.col("_seq") / block_rows)).drop("_seq")
     blocks = blocked.groupBy("area_id", "_block").agg(
         F.max("page_newest").alias("_block_max"), F.count(F.lit(1)).alias("_block_pages")
     )

@@ -109,8 +109,8 @@ def test_cursor_scan_does_not_depend_on_block_size(spark):
         rows.append((1 + k % 2, 1000 + k, t))
     pages = spark.createDataFrame(rows, "area_id bigint, page_id bigint, page_newest timestamp")
     start = spark.createDataFrame([(1, base + dt.timedelta(minutes=5)), (2, None)], "area_id bigint, cursor_time timestamp")
-    small = running_cursor(pages, start, block_width=3)
-    whole = running_cursor(pages, start, block_width=1 << 20)
+    small = running_cursor(pages, start, block_rows=3)
+    whole = running_cursor(pages, start, block_rows=1 << 20)
     assert small.count() == 40
     assert small.exceptAll(whole).count() == 0 and whole.exceptAll(small).count() == 0
     by_page = {r["page_id"]: r for r in whole.collect()}
