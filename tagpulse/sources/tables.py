@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagpulse.session import is_directory, path_exists
 
+# Files that a micro-batch of a stream takes at most.
+FILES_PER_BATCH = 200
+
 SCHEMAS = {
     "search_areas": (
         "area_id BIGINT, area_name STRING, lat STRING, lon STRING, radius_km DOUBLE, "
@@ -79,12 +82,12 @@ def stream_table(
     """Streaming read of one table: every file present and every file added later.
 
     A single-file table is read through its folder with a file-name filter,
-    since Spark's file stream source needs a folder.
+    since Spark's file stream source needs a folder. A micro-batch takes at most
+    ``max_files_per_trigger`` files (``FILES_PER_BATCH`` unless given); the rest follow
+    in the next ones.
     """
     path = table_path(tables_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tagpulse.sources.tables import read_table, stream_table
 
 TOPIC_COLUMNS = ("msg_partition", "msg_offset", "msg_time", "msg_key", "payload")
+# Messages that a micro-batch takes from a broker at most.
+OFFSETS_PER_BATCH = 50_000_000
 
 
 def _from_kafka(df: DataFrame) -> DataFrame:
@@ -61,11 +63,11 @@ def stream_topic(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming read of the topic from the earliest offsets (Kafka) or of the
-    dump folder (files present now and files landed later)."""
+    dump folder (files present now and files landed later). A micro-batch takes at most
+    ``OFFSETS_PER_BATCH`` messages or ``FILES_PER_BATCH`` files unless told otherwise."""
     if bootstrap_servers:
         reader = _kafka_options(spark.readStream, bootstrap_servers, topic, starting_offsets)
-        if max_offsets_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger or OFFSETS_PER_BATCH)
         return _from_kafka(reader.load())
     return stream_table(spark, tables_dir, "photo_messages", max_files_per_trigger).select(
         *TOPIC_COLUMNS
