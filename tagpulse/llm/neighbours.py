@@ -1,10 +1,11 @@
 """Approximate nearest neighbours by balanced posting lists.
 
-Centroids are fitted on a bounded sample and linked into a graph that every task keeps in
-memory. Each vector goes to the list of its nearest centroid, and near a boundary to the
-lists of others about as near. Long lists are cut into blocks, so none depends on
-one task. A query looks into the lists whose centroids are near enough compared with
-the nearest one, and the distances there are exact.
+Centroids are fitted on a bounded sample and kept in every task's memory. Each vector goes
+to the list of its nearest centroid, and near a boundary to the lists of others about as
+near. Long lists are cut into blocks, so none depends on one task. A query looks into the
+lists whose centroids are near enough compared with the nearest one, and the distances
+there are exact. In larger tables the lists grow longer, not more: vectors without clusters
+have their neighbours spread over a fixed share of all lists, which a query must reach.
 """
 
 from __future__ import annotations
@@ -18,14 +19,13 @@ from pyspark.sql import functions as F
 #: Vectors that centroids are fitted on, at most.
 SAMPLE_VECTORS = 50_000
 LIST_VECTORS = 400
-#: Centroids, at most: with their graph they stay in every task's memory.
-MOST_LISTS = 20_000
 BLOCK_VECTORS = 4_000
 #: A vector is repeated in lists up to this much farther than its nearest, this many at most.
 BOUNDARY, COPIES = 1.1, 4
 #: A query looks into lists up to this much farther than the nearest, this many at most.
 REACH, PROBES = 1.8, 48
-LINKS, BEAM = 24, 64
+#: Lists, at most: so few that PROBES of them hold over nine tenths of the neighbours.
+MOST_LISTS = 512
 
 
 def usable(vector: Column) -> Column:
@@ -38,43 +38,11 @@ def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * a @ b.T, 0)
 
 
-class CentroidGraph:
-    """Centroids, each linked to its nearest ones, searched from a few entry points."""
-
-    def __init__(self, centroids: np.ndarray):
-        self.centroids = centroids
-        n = len(centroids)
-        self.links = np.empty((n, min(LINKS, n)), np.int64)
-        for start in range(0, n, 1000):
-            near = squared_distances(centroids[start : start + 1000], centroids)
-            self.links[start : start + 1000] = np.argpartition(near, self.links.shape[1] - 1, axis=1)[:, : self.links.shape[1]]
-        self.entries = np.linspace(0, n - 1, min(n, max(BEAM, int(4 * n**0.5)))).astype(np.int64)
-
-    def search(self, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` nearest centroids found for each vector, nearest first, and their distances."""
-        beam = min(max(BEAM, count), len(self.entries))
-        near = squared_distances(vectors, self.centroids[self.entries])
-        keep = np.argpartition(near, beam - 1, axis=1)[:, :beam]
-        best, distance = self.entries[keep], np.take_along_axis(near, keep, 1)
-        size = (vectors**2).sum(1)[:, None]
-        while len(self.entries) < len(self.centroids):
-            some = np.take_along_axis(best, np.argsort(distance, axis=1)[:, :8], 1)
-            new = self.links[some].reshape(len(vectors), -1)
-            there = self.centroids[new]
-            far = np.maximum(size + (there**2).sum(2) - 2 * np.einsum("ij,ikj->ik", vectors, there), 0)
-            both, all_ = np.hstack([best, new]), np.hstack([distance, far])
-            order = np.lexsort((all_, both), axis=1)
-            both, all_ = np.take_along_axis(both, order, 1), np.take_along_axis(all_, order, 1)
-            all_[:, 1:][both[:, 1:] == both[:, :-1]] = np.inf
-            order = np.argsort(all_, axis=1)[:, :beam]
-            found = np.take_along_axis(both, order, 1)
-            distance = np.take_along_axis(all_, order, 1)
-            same = (np.sort(found[:, :8], axis=1) == np.sort(some, axis=1)).all()
-            best = found
-            if same:
-                break
-        order = np.argsort(distance, axis=1)[:, :count]
-        return np.take_along_axis(best, order, 1), np.sqrt(np.take_along_axis(distance, order, 1))
+def nearest_lists(vectors: np.ndarray, centroids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` nearest centroids of each vector, nearest first, and their distances."""
+    distance = squared_distances(vectors, centroids)
+    order = np.argsort(distance, axis=1)[:, :count]
+    return order, np.sqrt(np.take_along_axis(distance, order, 1))
 
 
 def fit_centroids(sample: np.ndarray, lists: int, steps: int = 8) -> np.ndarray:
@@ -117,7 +85,7 @@ def find_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_column
     if not len(points):
         points = np.zeros((1, 1), np.float32)
     lists = min(MOST_LISTS, max(1, total // LIST_VECTORS), max(1, len(points) // 8))
-    graph = spark.sparkContext.broadcast(CentroidGraph(fit_centroids(points, lists)))
+    centroids = spark.sparkContext.broadcast(fit_centroids(points, lists))
 
     def near_lists(ratio: float, most: int):
         @F.pandas_udf("array<int>")
@@ -125,7 +93,7 @@ def find_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_column
             out = []
             for start in range(0, len(vector), 256):
                 some = np.array(vector.iloc[start : start + 256].tolist(), np.float32)
-                found, distance = graph.value.search(some, most)
+                found, distance = nearest_lists(some, centroids.value, most)
                 out += [f[d <= ratio * d[0] + 1e-6] for f, d in zip(found, distance)]
             return pd.Series(out)
 
@@ -140,7 +108,7 @@ def find_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_column
 
     def compare(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or block.empty:
-            return pd.DataFrame({"asker": [], "ids": [], "score": []})
+            return pd.DataFrame({"asker": [], "ids": [], "score": []}, dtype=object)
         there, out = np.array(block["there"].tolist()), []
         for asker, vector in zip(queries["asker"], queries["question"]):
             score = np.sqrt(((there - vector) ** 2).sum(axis=1))
