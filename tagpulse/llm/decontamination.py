@@ -68,13 +68,13 @@ def find_benchmark_passages(
         .select("window", "items", F.col("rarest.word").alias("word"), F.col("rarest.place").alias("place"))
     )
     by_word = ranked.groupBy("word").agg(F.collect_list(F.struct("place", "window", "items")).alias("windows"))
-    # Only the words around each find go on, not the whole text.
+    # Cut out before the join, so that only the words around each word move, never the whole text.
     lead = F.least(F.col("at"), F.lit(size - 1))
     around = F.slice("words", F.col("at") - lead + 1, 2 * size - 1)
     found = (
         cut.select(id_column, "text_hash", "words", F.posexplode("words").alias("at", "word"))
+        .select(id_column, "text_hash", "word", "at", lead.alias("lead"), around.alias("around"))
         .join(hint(by_word), "word")
-        .select(id_column, "text_hash", "at", lead.alias("lead"), around.alias("around"), "windows")
     )
     fits = F.filter(
         "windows",
