@@ -3,8 +3,8 @@
 Centroids are fitted on a bounded sample and kept in every task's memory. Each vector goes
 to the list of its nearest centroid, and near a boundary to the lists of others about as
 near. Long lists are cut into blocks, so none depends on one task. A query looks into the
-lists whose centroids are near enough compared with the nearest one, and the distances
-there are exact. In larger tables the lists grow longer, not more: vectors without clusters
+lists whose centroids are near enough compared with the nearest one, and on into the next
+ones until they hold enough vectors. The distances there are exact. In larger tables the lists grow longer, not more: vectors without clusters
 have their neighbours spread over a fixed share of all lists, which a query must reach.
 """
 
@@ -38,10 +38,10 @@ def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * a @ b.T, 0)
 
 
-def nearest_lists(vectors: np.ndarray, centroids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` nearest centroids of each vector, nearest first, and their distances."""
+def nearest_lists(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All centroids for each vector, nearest first, and their distances."""
     distance = squared_distances(vectors, centroids)
-    order = np.argsort(distance, axis=1)[:, :count]
+    order = np.argsort(distance, axis=1)
     return order, np.sqrt(np.take_along_axis(distance, order, 1))
 
 
@@ -87,23 +87,33 @@ def find_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_column
     lists = min(MOST_LISTS, max(1, total // LIST_VECTORS), max(1, len(points) // 8))
     centroids = spark.sparkContext.broadcast(fit_centroids(points, lists))
 
-    def near_lists(ratio: float, most: int):
+    def near_lists(ratio: float, most: int, held: np.ndarray, least: int):
+        """The lists within ``ratio``, ``most`` at most, but as many as it takes to hold ``least`` vectors."""
+
         @F.pandas_udf("array<int>")
         def choose(vector: pd.Series) -> pd.Series:
             out = []
             for start in range(0, len(vector), 256):
                 some = np.array(vector.iloc[start : start + 256].tolist(), np.float32)
-                found, distance = nearest_lists(some, centroids.value, most)
-                out += [f[d <= ratio * d[0] + 1e-6] for f, d in zip(found, distance)]
+                found, distance = nearest_lists(some, centroids.value)
+                within = np.minimum((distance <= ratio * distance[:, :1] + 1e-6).sum(axis=1), most)
+                enough = (np.cumsum(held[found], axis=1) < least).sum(axis=1) + 1
+                out += [f[:n] for f, n in zip(found, np.maximum(within, enough))]
             return pd.Series(out)
 
         return choose
 
-    postings = distinct.select("ids", "vector", F.explode(near_lists(BOUNDARY, COPIES)("vector")).alias("list"))
-    sizes = postings.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))  # at most MOST_LISTS rows
+    held = np.zeros(len(centroids.value), np.int64)
+    postings = distinct.select("ids", "vector", F.posexplode(near_lists(BOUNDARY, COPIES, held, 0)("vector")).alias("copy", "list"))
+    counts = postings.groupBy("list").agg(F.count("*").alias("all"), F.count_if(F.col("copy") == 0).alias("firsts")).collect()  # at most MOST_LISTS rows
+    sizes = spark.createDataFrame([(r["list"], -(-r["all"] // BLOCK_VECTORS)) for r in counts], "list INT, blocks INT")
+    # Copies don't count, so that no vector counts in two lists.
+    held = held.copy()
+    for r in counts:
+        held[r["list"]] = r["firsts"]
     postings = postings.join(F.broadcast(sizes), "list").select(F.col("list").alias("list"), F.pmod(F.xxhash64("vector"), "blocks").cast("int").alias("block"), F.col("ids").alias("ids"), F.col("vector").alias("there"))
     asked = rows.where("asks").select("id", "vector").distinct()
-    probes = asked.groupBy("vector").agg(F.min("id").alias("asker")).select("asker", "vector", F.explode(near_lists(REACH, PROBES)("vector")).alias("list"))
+    probes = asked.groupBy("vector").agg(F.min("id").alias("asker")).select("asker", "vector", F.explode(near_lists(REACH, PROBES, held, k + 1)("vector")).alias("list"))
     probes = probes.join(F.broadcast(sizes), "list").select(F.col("list").alias("list"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("asker").alias("asker"), F.col("vector").alias("question"))
 
     def compare(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
