@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import chat, decontamination, neighbours, packing, personal_data, secret_scan, set_join, spans, tokens, toxicity, warc
+from tagpulse.llm import chat, decontamination, manifest, mixing, neighbours, packing, personal_data, secret_scan, set_join, spans, tokens, toxicity, warc
 from tagpulse.llm.text import read_corpus
 from tagpulse.session import run_dir
 
@@ -103,3 +104,29 @@ def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding among all others."""
     return neighbours.find_neighbours(read_corpus(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def verify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proves every document against the manifest of all, after changing a fifth of the texts.
+
+    The changed ones have their letters A to Z lower-cased, so that those with capitals fail.
+    """
+    def digest(text):
+        return manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    rows = read_corpus(spark, tables_dir, "documents").select(
+        F.col("doc_id").alias("id"), "source", digest(F.col("text")).alias("leaf"),
+        F.when(changed, digest(F.translate("text", ascii_uppercase, ascii_lowercase))).alias("presented"),
+    )
+    return manifest.prove_rows(rows).select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    mix = mixing.mix_sources(read_corpus(spark, tables_dir, "documents").select(F.col("doc_id").alias("id"), "source", words.alias("size")))
+    return mix.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
