@@ -8,12 +8,14 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import chat, decontamination, manifest, mixing, neighbours, packing, personal_data, secret_scan, set_join, spans, tokens, toxicity, warc
+from tagpulse.llm import chat, decontamination, manifest, mixing, neighbours, packing, personal_data, secret_scan, set_join, spans, tokens, toxicity, warc, whitening
 from tagpulse.llm.text import read_corpus
 from tagpulse.session import run_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+#: Embeddings are rounded down to whole steps of one over GRID, and shifted to be positive.
+GRID, SHIFT = 64, 1_000_000
 #: Documents with more tokens than this are marked as over the limit.
 TOKEN_LIMIT = 512
 #: Documents from this score on count as toxic.
@@ -130,3 +132,16 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
     mix = mixing.mix_sources(read_corpus(spark, tables_dir, "documents").select(F.col("doc_id").alias("id"), "source", words.alias("size")))
     return mix.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's whitened principal components.
+
+    Embeddings that are null or hold null, non-finite or (beyond what a grid of whole
+    numbers can hold) huge entries are left out.
+    """
+    entries = F.transform("embedding", lambda c: c.cast("double"))
+    fits = F.forall(entries, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < 2.0**40))
+    vector = F.when(fits, F.transform(entries, lambda c: F.floor(c * GRID) + SHIFT))
+    rows = read_corpus(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), vector.alias("vector"))
+    return whitening.whiten(rows).withColumnRenamed("id", "vec_id")
