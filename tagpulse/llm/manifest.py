@@ -122,9 +122,7 @@ def prove_rows(rows: DataFrame, broadcast_nodes: int = BROADCAST_NODES) -> DataF
     tops = _levels(subroots.select(F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("index"), F.lit(n_sources).cast("long").alias("count"), "leaves", "digest"), 0, n_sources)
     root = (tops[-1] if tops else subroots).select("digest").first()
 
-    shape = "node STRUCT<tree: BIGINT, level: INT, index: BIGINT>, parent STRUCT<tree: BIGINT, level: INT, index: BIGINT>, place INT, leaves BIGINT, children STRING"
     linked = [level.select(F.struct("tree", "level", "index").alias("node"), *_parent(F.col("level"), n_sources), "leaves", "children") for level in levels + tops]
-    nodes = reduce(DataFrame.unionByName, linked, spark.createDataFrame([], shape))
     around = {"before": "transform(members, (m, i) -> array_join(slice(members.leaf, 1, i), ''))", "after": f"transform(members, (m, i) -> array_join(slice(members.leaf, i + 2, {FAN}), ''))"}
     runs = runs.withColumns({name: F.expr(siblings) for name, siblings in around.items()})
     shown = F.transform(F.arrays_zip("before", "members", "after"), lambda m: F.concat(m["before"], F.coalesce(m["members"]["presented"], m["members"]["leaf"]), m["after"]))
@@ -132,13 +130,15 @@ def prove_rows(rows: DataFrame, broadcast_nodes: int = BROADCAST_NODES) -> DataF
     start = runs.select("tree", "run", folded.alias("folded"), F.col("run").alias("index"), F.when(F.col("count") > 1, 1).otherwise(0).alias("level"), F.expr(f"(count + {FAN - 1}) div {FAN}").alias("count"))
     start = start.select("tree", "run", *_parent(F.col("level"), n_sources), "folded", F.lit("").alias("siblings"))
 
-    share = total // broadcast_nodes
-    small = nodes.where(F.col("leaves") <= share)
-    if small.limit(1).count():
-        passed = _climb(start, small).join(small.select("node"), F.col("parent") == F.col("node"), "left_anti")
-        start = _without_row_limit(passed, "manifest-climb")
-    climbed = _climb(start, F.broadcast(nodes.where(F.col("leaves") > share))).where("parent IS NULL").select("tree", "run", "folded", "siblings")
-    proofs = runs.join(_without_row_limit(climbed, "manifest-climb"), ["tree", "run"]).join(broadcast_if_small(subroots.select("tree", F.col("digest").alias("subroot"))), "tree")
+    if linked:
+        nodes, share = reduce(DataFrame.unionByName, linked), total // broadcast_nodes
+        small = nodes.where(F.col("leaves") <= share)
+        if small.limit(1).count():
+            passed = _climb(start, small).join(small.select("node"), F.col("parent") == F.col("node"), "left_anti")
+            start = _without_row_limit(passed, "manifest-climb")
+        start = _without_row_limit(_climb(start, F.broadcast(nodes.where(F.col("leaves") > share))).where("parent IS NULL"), "manifest-climb")
+    climbed = start.select("tree", "run", "folded", "siblings")
+    proofs = runs.join(climbed, ["tree", "run"]).join(broadcast_if_small(subroots.select("tree", F.col("digest").alias("subroot"))), "tree")
     each = proofs.select("subroot", "siblings", F.explode(F.arrays_zip("members", "before", "after", "folded")).alias("m"))
     return each.select(
         F.col("m.members.id").alias("id"), F.col("m.members.leaf").alias("leaf"), "subroot", F.lit(root["digest"] if root else None).cast("string").alias("root"),
