@@ -122,12 +122,14 @@ def merge_seen(seen: DataFrame, new_ids: DataFrame) -> DataFrame:
     Per id the earliest record wins, the lowest area on ties; merging the same
     ids again changes nothing.
     """
-    both = seen.select("photo_id", "area_id", "seen_at").unionByName(
-        new_ids.select("photo_id", "area_id", "seen_at")
-    )
-    best = both.groupBy("photo_id").agg(
-        F.min(F.struct("seen_at", "area_id")).alias("_r")
+    return earliest_seen(
+        seen.select("photo_id", "area_id", "seen_at").unionByName(new_ids.select("photo_id", "area_id", "seen_at"))
     )
+
+
+def earliest_seen(ids: DataFrame) -> DataFrame:
+    """Per id its earliest record, the lowest area on ties."""
+    best = ids.groupBy("photo_id").agg(F.min(F.struct("seen_at", "area_id")).alias("_r"))
     return best.select("photo_id", F.col("_r.area_id").alias("area_id"), F.col("_r.seen_at").alias("seen_at"))
 
 

@@ -15,8 +15,9 @@ from tagpulse.operators.bloom import build_bloom, might_contain
 from tagpulse.operators.ranking import top_tags
 from tagpulse.operators.windows import count_tags, with_bound_text
 from tagpulse.session import pin_utc, run_dir
+from tagpulse.sources.buckets import BucketTable
 from tagpulse.sources.sinks import publish_messages, read_messages
-from tagpulse.sources.tables import read_if_present, read_table, read_version, write_version
+from tagpulse.sources.tables import SCHEMAS, read_if_present, read_table, read_version, write_version
 
 # False-positive rate the seen-id Bloom filter is designed for: half of the
 # 0.001 budget, so the realised rate stays under budget with high probability.
@@ -25,6 +26,19 @@ BLOOM_DESIGN_FPP = 0.0005
 STATUSES = ("ok", "retryable", "fatal", "unhandled", "malformed")
 
 
+def seen_table(spark: SparkSession, state_dir: str) -> BucketTable:
+    """The seen ids that runs save below ``state_dir``."""
+    return BucketTable(spark, f"{state_dir}/seen_photos", SCHEMAS["seen_photos"], "photo_id")
+
+
+def save_seen(spark: SparkSession, state_dir: str, new_ids: DataFrame, start: DataFrame | None = None) -> None:
+    """Add published ids to the saved ones, or to ``start`` where none are saved yet."""
+    table = seen_table(spark, state_dir)
+    if start is not None and table.folders() is None:
+        new_ids = start.select(new_ids.columns).unionByName(new_ids)
+    table.merge(new_ids, ing.earliest_seen)
+
+
 class Inputs:
     """The ingest tables of one folder, each opened when it's first needed.
 
@@ -51,15 +65,13 @@ class Inputs:
 
     @cached_property
     def cursors_table(self) -> DataFrame:
-        return self._saved("cursors", "ingest_cursors")
+        saved = read_version(self.spark, f"{self.state_dir}/cursors", "ingest_cursors") if self.state_dir else None
+        return saved if saved is not None else read_if_present(self.spark, self.tables_dir, "ingest_cursors")
 
     @cached_property
     def seen(self) -> DataFrame:
-        return self._saved("seen_photos", "seen_photos")
-
-    def _saved(self, folder: str, name: str) -> DataFrame:
-        saved = read_version(self.spark, f"{self.state_dir}/{folder}", name) if self.state_dir else None
-        return saved if saved is not None else read_if_present(self.spark, self.tables_dir, name)
+        saved = seen_table(self.spark, self.state_dir).read() if self.state_dir else None
+        return saved if saved is not None else read_if_present(self.spark, self.tables_dir, "seen_photos")
 
     def keep(self) -> "Inputs":
         self._routed = pg.route_pages(self.pages).checkpoint(eager=True)
@@ -217,7 +229,7 @@ def run_ingest(inputs: Inputs, state_dir: str, bootstrap_servers: str | None = N
     1. failed and malformed answers are written apart with their retry class;
     2. new events are published as JSON messages (an id already in the message
        folder is not published again);
-    3. a new version of the seen-id table is saved with the published ids;
+    3. the published ids are added to the seen ids;
     4. each area's next cursor is saved.
 
     The next run with the same ``state_dir`` starts from these.
@@ -234,7 +246,7 @@ def run_ingest(inputs: Inputs, state_dir: str, bootstrap_servers: str | None = N
     messages = winners.select("photo_id", encode_event(*EVENT_FIELDS).alias("value"))
     publish_messages(spark, messages, folder=f"{state_dir}/messages", bootstrap_servers=bootstrap_servers)
     new_ids = winners.select("photo_id", "area_id", F.col("fetched_at").alias("seen_at"))
-    write_version(ing.merge_seen(inputs.seen, new_ids), f"{state_dir}/seen_photos")
+    save_seen(spark, state_dir, new_ids, start=inputs.seen)
     returned = ing.returned_items(inputs.items())
     nxt = ing.next_cursors(inputs.cursors(), returned)
     saved = nxt.select("area_id", time_text("next_time").alias("min_taken_date"), F.current_timestamp().alias("saved_at"))
@@ -256,7 +268,7 @@ def merge_seen_ids(spark: SparkSession, tables_dir: str, state_dir: str | None =
     read back from there."""
     state = state_dir or run_dir(spark, "ingest")
     run_ingest(Inputs(spark, tables_dir, state).keep(), state)
-    return read_version(spark, f"{state}/seen_photos", "seen_photos").select("photo_id", "area_id", "seen_at")
+    return seen_table(spark, state).read().select("photo_id", "area_id", "seen_at")
 
 
 def publish_events(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ SCHEMAS = {
     "ingest_cursors": "area_id BIGINT, min_taken_date STRING, saved_at TIMESTAMP",
     "search_pages": "page_id BIGINT, area_id BIGINT, fetched_at TIMESTAMP, body STRING",
     "seen_photos": "photo_id STRING, area_id BIGINT, seen_at TIMESTAMP",
+    "tag_sentiment": "tag STRING, score INT",
     "photo_messages": (
         "msg_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, msg_key BINARY, payload BINARY"
     ),
@@ -31,6 +32,8 @@ SCHEMAS = {
         "window STRUCT<start: TIMESTAMP, end: TIMESTAMP>, lat STRING, lon STRING, tag STRING, "
         "tag_count BIGINT, window_start STRING, window_end STRING"
     ),
+    # Which folder holds each bucket of a table kept in hash buckets.
+    "bucket_folders": "bucket INT, folder STRING",
 }
 
 
@@ -59,11 +62,16 @@ def read_version(spark: SparkSession, folder: str, name: str) -> DataFrame | Non
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{versions[-1]}") if versions else None
 
 
-def write_version(df: DataFrame, folder: str) -> None:
+def write_version(df: DataFrame, folder: str, label: str | None = None) -> None:
     """Add a version; older ones stay, so a crash or a reader of the last one loses nothing."""
     versions = _versions(df.sparkSession, folder)
     number = int(versions[-1].split("-")[0]) + 1 if versions else 1
-    df.write.parquet(f"{folder}/{number:08d}-{uuid.uuid4().hex[:8]}")
+    df.write.mode("overwrite").parquet(f"{folder}/{number:08d}-{label or uuid.uuid4().hex[:8]}")
+
+
+def version_labels(spark: SparkSession, folder: str) -> list[str]:
+    """Labels of the complete versions below ``folder``, oldest first."""
+    return [name.split("-", 1)[1] for name in _versions(spark, folder)]
 
 
 def read_if_present(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -34,7 +34,7 @@ def test_runs_remember_ids_and_never_move_the_cursor_back(spark, scratch):
         published.append(sorted(r["photo_id"] for r in new.collect()))
         cursors.append(read_version(spark, f"{state}/cursors", "ingest_cursors").first()["min_taken_date"])
     assert published == [["A"], [], ["C"]]
-    assert sorted(r["photo_id"] for r in read_version(spark, f"{state}/seen_photos", "seen_photos").collect()) == ["A", "C"]
+    assert sorted(r["photo_id"] for r in ingest.seen_table(spark, state).read().collect()) == ["A", "C"]
     assert cursors == sorted(cursors)
 
 
