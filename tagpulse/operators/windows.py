@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions import time_text
@@ -65,13 +65,17 @@ def count_tags(
     return pane_counts_to_windows(pane_counts(tokens, time_col, slide_s, keys), length_s, slide_s, keys)
 
 
+def pane_of(time_col: str, slide_s: int) -> Column:
+    """Number of the pane that holds a time."""
+    step = slide_s * 1_000_000
+    # Integer floor division, exact for any timestamp Spark can hold.
+    return F.expr(f"div(unix_micros(`{time_col}`) - pmod(unix_micros(`{time_col}`), {step}), {step})")
+
+
 def pane_counts(tokens: DataFrame, time_col: str, slide_s: int, keys: tuple[str, ...]) -> DataFrame:
     """Tokens per (pane, key); pane ``p`` is ``[p * slide, (p + 1) * slide)``
     seconds since the epoch. Rows without a time get a null pane."""
-    step = slide_s * 1_000_000
-    # Integer floor division, exact for any timestamp Spark can hold.
-    pane = F.expr(f"div(unix_micros(`{time_col}`) - pmod(unix_micros(`{time_col}`), {step}), {step})")
-    return tokens.groupBy(pane.alias("_pane"), *keys).agg(F.count(F.lit(1)).alias("_n"))
+    return tokens.groupBy(pane_of(time_col, slide_s).alias("_pane"), *keys).agg(F.count(F.lit(1)).alias("_n"))
 
 
 def pane_counts_to_windows(panes: DataFrame, length_s: int, slide_s: int, keys: tuple[str, ...]) -> DataFrame:

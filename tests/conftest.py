@@ -21,6 +21,7 @@ TABLES = (
     "seen_photos",
     "photo_messages",
     "window_counts",
+    "tag_sentiment",
 )
 
 
