@@ -244,7 +244,7 @@ def run_ingest(inputs: Inputs, state_dir: str, bootstrap_servers: str | None = N
     ).write.mode("overwrite").parquet(f"{state_dir}/failed_pages")
     winners = _winners(inputs).checkpoint(eager=True)
     messages = winners.select("photo_id", encode_event(*EVENT_FIELDS).alias("value"))
-    publish_messages(spark, messages, folder=f"{state_dir}/messages", bootstrap_servers=bootstrap_servers)
+    publish_messages(spark, messages, folder=f"{state_dir}/{'published' if bootstrap_servers else 'messages'}", bootstrap_servers=bootstrap_servers)
     new_ids = winners.select("photo_id", "area_id", F.col("fetched_at").alias("seen_at"))
     save_seen(spark, state_dir, new_ids, start=inputs.seen)
     returned = ing.returned_items(inputs.items())

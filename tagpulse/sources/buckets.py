@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.sources.tables import read_version, write_version
+from tagpulse.sources.tables import read_version, version_labels, write_version
 
 #: Buckets of a new table. An update writes at least one file per touched bucket; for billions of keys, take hundreds.
 BUCKETS = 16
@@ -45,7 +45,11 @@ class BucketTable:
         folders = self.folders()
         return None if folders is None else self._rows([name for bucket, name in folders.items() if bucket >= 0])
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def labels(self) -> list[str]:
+        """What the updates so far were called."""
+        return version_labels(self.spark, f"{self.folder}/versions")
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> None:
         """Replace the rows of all keys in ``rows`` by what ``combine`` makes of old and new ones.
 
         ``combine`` gets them in one table and returns one row per key. ``rows`` is read twice.
@@ -62,4 +66,4 @@ class BucketTable:
             merged.withColumn(_BUCKET, bucket).repartition(_BUCKET).write.partitionBy(_BUCKET).parquet(f"{self.folder}/{target}")
         named = {-1: str(count)} | (folders or {}) | {b: f"{target}/{_BUCKET}={b}" for b in touched}
         entries = F.array(*[F.struct(F.lit(b).alias("bucket"), F.lit(name).alias("folder")) for b, name in named.items()])
-        write_version(self.spark.range(1).select(F.inline(entries)).coalesce(1), f"{self.folder}/versions")
+        write_version(self.spark.range(1).select(F.inline(entries)).coalesce(1), f"{self.folder}/versions", label)

@@ -34,6 +34,8 @@ SCHEMAS = {
     ),
     # Which folder holds each bucket of a table kept in hash buckets.
     "bucket_folders": "bucket INT, folder STRING",
+    # How far each partition of the topic was read.
+    "topic_offsets": "msg_partition INT, next_offset BIGINT",
     # Which folder holds the rows of a small file that was merged.
     "merged_files": "file STRING, folder STRING",
 }

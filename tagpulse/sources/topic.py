@@ -8,7 +8,10 @@ holds the same columns, as a batch or a file stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.sources.tables import read_table, stream_table
@@ -44,12 +47,26 @@ def read_topic(
     bootstrap_servers: str | None = None,
     topic: str = "photo_events",
     starting_offsets: str = "earliest",
+    after: dict[int, int] | None = None,
 ) -> DataFrame:
-    """Batch read of the whole topic (or its dump under ``tables_dir``)."""
+    """Batch read of the whole topic (or its dump under ``tables_dir``).
+
+    ``after`` names the offset from which to read each partition; of the dump, other
+    partitions are read whole, while a broker wants all partitions named.
+    """
     if bootstrap_servers:
+        if after:
+            starting_offsets = json.dumps({topic: {str(partition): offset for partition, offset in after.items()}})
         reader = _kafka_options(spark.read, bootstrap_servers, topic, starting_offsets)
         return _from_kafka(reader.option("endingOffsets", "latest").load())
-    return read_table(spark, tables_dir, "photo_messages").select(*TOPIC_COLUMNS)
+    dump = read_table(spark, tables_dir, "photo_messages").select(*TOPIC_COLUMNS)
+    return dump if not after else dump.where(messages_after(after))
+
+
+def messages_after(offsets: dict[int, int]) -> Column:
+    """Whether a message comes at or after its partition's offset, as a filter that scans can use."""
+    known = [(F.col("msg_partition") == partition) & (F.col("msg_offset") >= offset) for partition, offset in offsets.items()]
+    return reduce(Column.__or__, known, ~F.col("msg_partition").isin(*offsets))
 
 
 def stream_topic(
