@@ -9,6 +9,7 @@ from tagpulse.functions.events import (
     encode_event,
     parse_event,
     payload_text,
+    plain_number,
     tag_tokens,
     taken_time,
     time_text,
@@ -36,6 +37,7 @@ __all__ = [
     "encode_event",
     "parse_event",
     "payload_text",
+    "plain_number",
     "tag_tokens",
     "taken_time",
     "time_text",

@@ -12,6 +12,9 @@ EVENT_SCHEMA = StructType([StructField(name, StringType()) for name in EVENT_FIE
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A number format that drops no digit of a double.
+_ALL_DIGITS = "0." + "#" * 330
+
 # Event time is text in this pattern, read as UTC; tags are separated by one space.
 TAKEN_PATTERN = "yyyy-MM-dd HH:mm:ss"
 TAG_SEPARATOR = " "
@@ -30,7 +33,7 @@ def parse_event(text: Column | str) -> Column:
     """The event struct parsed from JSON text.
 
     Keys are case-sensitive and extra keys are ignored; a JSON number reads as
-    its shortest decimal text; null, empty, malformed or non-object text gives
+    its shortest text (see ``plain_number``); null, empty, malformed or non-object text gives
     all six fields null.
     """
     # As the first of two array elements, text after the object shows: it breaks the array
@@ -39,6 +42,13 @@ def parse_event(text: Column | str) -> Column:
     return F.get(F.get(F.filter(F.array(wrapped), lambda parsed: F.size(parsed) == 2), 0), 0)
 
 
+def plain_number(field: Column, json: Column) -> Column:
+    """An event field with a number such as ``1.0E-5`` written out; JSON strings stay as they are."""
+    # The quoted text in the JSON tells a string from a number.
+    is_number = field.contains("E") & field.rlike(r"^-?[0-9]\.[0-9]+E-?[0-9]+$") & ~F.contains(json, F.concat(F.lit('"'), field, F.lit('"')))
+    return F.when(is_number, F.call_function("format_number", field.try_cast("double"), F.lit(_ALL_DIGITS))).otherwise(field)
+
+
 def encode_event(*fields: Column | str) -> Column:
     """JSON text of an event, writing null fields explicitly."""
     cols = fields or EVENT_FIELDS

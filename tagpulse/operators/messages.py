@@ -10,6 +10,7 @@ from tagpulse.functions import (
     encode_event,
     parse_event,
     payload_text,
+    plain_number,
     tag_tokens,
     taken_time,
 )
@@ -31,10 +32,12 @@ def parse_events(
     pushes a later filter on a parsed field below a projection (evaluating
     the parse twice) but never below the generator that produces the field.
     """
+    text = payload_text("payload")
     if filters_follow:
-        return topic.select(*keep, F.inline(F.array(parse_event(payload_text("payload")))))
-    parsed = topic.select(*keep, parse_event(payload_text("payload")).alias("event"))
-    return parsed.select(*keep, *[F.col(f"event.{f}").alias(f) for f in EVENT_FIELDS])
+        parsed = topic.select(*keep, "payload", F.inline(F.array(parse_event(text))))
+        return parsed.select(*keep, *[plain_number(F.col(f), text).alias(f) for f in EVENT_FIELDS])
+    parsed = topic.select(*keep, "payload", parse_event(text).alias("event"))
+    return parsed.select(*keep, *[plain_number(F.col(f"event.{f}"), text).alias(f) for f in EVENT_FIELDS])
 
 
 def with_event_time(events: DataFrame, source: str = "date_taken") -> DataFrame:

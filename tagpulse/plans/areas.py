@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagpulse.operators import messages as msg
 from tagpulse.operators.quantiles import group_quantiles
 from tagpulse.plans.messages import EVENTS_CTE_SQL
-from tagpulse.session import pin_utc
+from tagpulse.session import pin_settings
 from tagpulse.sources.topic import read_topic
 
 AREA = ("lat", "lon")
@@ -26,7 +26,7 @@ def arrival_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     Photos dated after they arrived are counted as ``ahead`` and left out of the median and
     the 95th percentile, which are exact.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     events = msg.with_event_time(msg.parse_events(read_topic(spark, tables_dir), keep=("msg_time",), filters_follow=True))
     delay = F.unix_micros("msg_time") - F.unix_micros("event_time")
     delays = events.where(F.col("event_time").isNotNull()).select(*AREA, delay.alias("delay")).checkpoint(eager=True)
@@ -43,7 +43,7 @@ def distinctive_area_tags(spark: SparkSession, tables_dir: str, n: int = 5) -> D
     Expected is the area's share of all tokens times the tag's number of tokens. Excesses are
     compared as whole numbers, multiplied by the number of all tokens, so that none is rounded.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     events = msg.parse_events(read_topic(spark, tables_dir), keep=())
     tokens = events.select(*AREA, F.explode(msg.tag_tokens("tags")).alias("tag"))
     counts = tokens.groupBy(*AREA, "tag").agg(F.count(F.lit(1)).alias("tag_count")).checkpoint(eager=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagpulse.functions import EVENT_FIELDS
 from tagpulse.operators import messages as msg
 from tagpulse.plans.messages import EVENTS_CTE_SQL
-from tagpulse.session import pin_utc, run_dir
+from tagpulse.session import pin_settings, run_dir
 from tagpulse.sources.buckets import BucketTable
 from tagpulse.sources.following import follow_topic
 from tagpulse.sources.topic import read_topic
@@ -40,7 +40,7 @@ def photo_catalogue(spark: SparkSession, tables_dir: str, state_dir: str | None
 
     Calling again with the same ``state_dir`` reads only the messages that came since.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     table = BucketTable(spark, state_dir or run_dir(spark, "photo_catalogue"), SCHEMA, "photo_id")
     follow_topic(lambda after: read_topic(spark, tables_dir, after=after), table, _catalogue_rows, newest_data)
     saved = table.read()

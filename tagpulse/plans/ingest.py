@@ -14,7 +14,7 @@ from tagpulse.operators import pages as pg
 from tagpulse.operators.bloom import build_bloom, might_contain
 from tagpulse.operators.ranking import top_tags
 from tagpulse.operators.windows import count_tags, with_bound_text
-from tagpulse.session import pin_utc, run_dir
+from tagpulse.session import pin_settings, run_dir
 from tagpulse.sources.buckets import BucketTable
 from tagpulse.sources.sinks import publish_messages, read_messages
 from tagpulse.sources.tables import SCHEMAS, read_if_present, read_table, read_version, write_version
@@ -51,7 +51,7 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, state_dir: str | None = None):
-        pin_utc(spark)
+        pin_settings(spark)
         self.spark, self.tables_dir, self.state_dir = spark, tables_dir, state_dir
         self._routed: DataFrame | None = None
 

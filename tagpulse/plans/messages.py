@@ -16,7 +16,7 @@ from tagpulse.operators.windows import (
     window_counts_with_rise,
     with_bound_text,
 )
-from tagpulse.session import pin_utc, run_dir
+from tagpulse.session import pin_settings, run_dir
 from tagpulse.sources.topic import read_topic
 
 COUNT_COLUMNS = ("window", "lat", "lon", "tag", "tag_count")
@@ -25,7 +25,7 @@ TOP_COLUMNS = ("window_start", "lat", "lon", "tag", "tag_count")
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pin_utc(spark)
+    pin_settings(spark)
     return read_topic(spark, tables_dir)
 
 

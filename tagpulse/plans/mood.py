@@ -9,14 +9,14 @@ from tagpulse.functions import time_text
 from tagpulse.operators import messages as msg
 from tagpulse.operators import mood
 from tagpulse.plans.messages import EVENTS_CTE_SQL
-from tagpulse.session import pin_utc
+from tagpulse.session import pin_settings
 from tagpulse.sources.tables import read_table
 from tagpulse.sources.topic import read_topic
 
 
 def _photos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each photo once, by its first message, with its event time."""
-    pin_utc(spark)
+    pin_settings(spark)
     events = msg.parse_events(read_topic(spark, tables_dir), keep=("msg_time", *msg.POSITION))
     return msg.with_event_time(msg.first_copy_per_photo(events))
 

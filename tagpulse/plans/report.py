@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagpulse.operators.ordering import first_rows, number_rows
 from tagpulse.operators.ranking import rank_tags, report_order, top_tags
 from tagpulse.operators.windows import with_bound_text
-from tagpulse.session import pin_utc, run_dir
+from tagpulse.session import pin_settings, run_dir
 from tagpulse.sources.merging import merge_files, read_merged
 from tagpulse.sources.sinks import read_csv, write_csv
 from tagpulse.sources.tables import SCHEMAS, read_table, table_path
@@ -19,7 +19,7 @@ PREVIEW_ROWS = 20
 
 
 def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pin_utc(spark)
+    pin_settings(spark)
     return read_table(spark, tables_dir, "window_counts")
 
 
@@ -79,7 +79,7 @@ def hourly_top_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compact_stored_counts(spark: SparkSession, tables_dir: str, merged_dir: str | None = None) -> DataFrame:
     """The stored counts, read back after merging their small files into large ones by time."""
-    pin_utc(spark)
+    pin_settings(spark)
     table, merged = table_path(tables_dir, "window_counts"), merged_dir or run_dir(spark, "merged_counts")
     order = [F.col("window.start").asc(), F.col("lat").asc(), F.col("lon").asc(), F.col("tag").asc()]
     merge_files(spark, table, SCHEMAS["window_counts"], merged, order)

@@ -10,7 +10,7 @@ from tagpulse.functions import EVENT_FIELDS, time_text
 from tagpulse.operators import ingest as ing
 from tagpulse.operators import pages as pg
 from tagpulse.plans.ingest import save_seen, seen_table
-from tagpulse.session import path_exists, pin_utc, run_dir
+from tagpulse.session import path_exists, pin_settings, run_dir
 from tagpulse.sources.tables import SCHEMAS, read_table, read_version, version_labels, write_version
 
 RUN = "run_hour"
@@ -49,7 +49,7 @@ def ingest_successive_runs(spark: SparkSession, tables_dir: str, state_dir: str
     answers that land for an hour after its run are left to a run of their own. Answers are
     parsed once for all pending hours; failed ones are set aside with their retry class.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     state = state_dir or run_dir(spark, "ingest_runs")
     pages, areas = read_table(spark, tables_dir, "search_pages"), read_table(spark, tables_dir, "search_areas")
     hour = F.date_format("fetched_at", _HOUR_NAME)

@@ -1,4 +1,4 @@
-"""Session helpers: time zone pinning and run folders under the checkpoint root."""
+"""Session helpers: pinned settings and run folders under the checkpoint root."""
 
 from __future__ import annotations
 
@@ -10,9 +10,14 @@ from pyspark.sql import SparkSession
 UTC = "UTC"
 
 
-def pin_utc(spark: SparkSession) -> None:
-    """Render and parse event-time text as UTC, whatever the session default was."""
+def pin_settings(spark: SparkSession) -> None:
+    """Settings that all jobs rely on, whatever the session's defaults were.
+
+    Event-time text is read and written as UTC. An object that repeats a key is still valid
+    JSON; its last value counts.
+    """
     spark.conf.set("spark.sql.session.timeZone", UTC)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagpulse.functions import parse_event, taken_time
+from tagpulse.operators.messages import parse_events
 from tagpulse.plans import ingest, messages
 from tagpulse.sources.sinks import drop_published, read_csv, write_csv
 from tagpulse.sources.tables import SCHEMAS, read_version
@@ -60,6 +61,22 @@ def test_a_repeated_key_is_still_an_event(spark):
     assert row.select(parse_event("text")["photo_id"]).first()[0] is not None
 
 
+def test_a_repeated_key_is_still_an_answer(spark, scratch):
+    folder = land(spark, f"{scratch}/plain", {"A": "2024-01-05 00:00:00"})
+    pages = spark.read.parquet(f"{folder}/search_pages.parquet")
+    pages.withColumn("body", F.replace("body", F.lit('"stat": "ok"'), F.lit('"stat": "fail", "stat": "ok"'))).write.parquet(f"{scratch}/odd/search_pages.parquet")
+    row = ingest.parse_search_pages(spark, f"{scratch}/odd").first()
+    assert row["parsed"] and row["stat"] == "ok" and row["n_items"] == 1
+
+
+@pytest.mark.parametrize("json,text", [("52.5200", "52.52"), ("0.00001", "0.00001"), ("12345678.5", "12345678.5"), ("-1.5e-7", "-0.00000015"), ("7", "7"), ("1e30", "1" + "0" * 30), ('"1.0E-5"', "1.0E-5"), ("true", "true"), ("null", None)])
+def test_numbers_read_as_plain_decimals(spark, json, text):
+    row = spark.createDataFrame([(f'{{"photo_id": {json}, "tags": "E"}}',)], "text STRING")
+    for filters_follow in (False, True):
+        event = parse_events(row.select(F.col("text").cast("binary").alias("payload")), (), filters_follow).first()
+        assert (event["photo_id"], event["tags"]) == (text, "E")
+
+
 def test_only_the_plain_pattern_is_a_time(spark):
     rows = spark.createDataFrame([("+12024-01-01 00:00:00",), ("2024-01-01 00:00:00",)], "text STRING")
     assert [r[0] is None for r in rows.select(taken_time("text")).collect()] == [True, False]
