@@ -11,6 +11,7 @@ import re
 import zlib
 from collections import defaultdict
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ SEPARATOR = 0
 #: Words whose ids a worker remembers; then it starts anew.
 REMEMBERED = 400_000
 #: Texts with these go to the tokenizer whole: controls that only Python takes for white
-#: space, and letters whose lower case depends on their neighbours or on composition.
+#: space, and letters whose lower case depends on their neighbours or on composition. So do
+#: texts that composing their letters would change.
 _WHOLE = re.compile("[\x1c-\x1f\u0130\u0300-\u036f\u03a3]")
 _STOPS = re.compile(r"(?<=[^\W\d_])[.,](?=\s|$)")
 
@@ -68,7 +70,7 @@ class WordIds:
         """Each text's ids as little-endian 32-bit integers."""
         if len(self.words) > REMEMBERED:
             self.words.clear()
-        cut = [None if _WHOLE.search(text) else _STOPS.sub(r" \g<0>", text.lower()).split() for text in texts]
+        cut = [None if _WHOLE.search(text) or not is_normalized("NFC", text) else _STOPS.sub(r" \g<0>", text.lower()).split() for text in texts]
         self._learn(list(set().union(*filter(None, cut)).difference(self.words)))
         look = self.words.__getitem__
         return [self._encode([text])[0] if words is None else b"".join(map(look, words)) for words, text in zip(cut, texts)]
@@ -120,9 +122,9 @@ def sum_of_squares_places(lengths: np.ndarray, limit: int) -> tuple[np.ndarray,
     for i, size in enumerate(lengths.tolist()):
         gaps = count[size:]
         # Moving one sequence from gap g to g - size changes the sum by 2 (after - before) + 2.
-        change = count[: len(gaps)] - gaps
+        change = 2 * (count[: len(gaps)] - gaps) + 2
         change[0] -= 1  # a full sequence is closed and no longer counted
-        change[gaps == 0] = limit * len(lengths)
+        change[gaps == 0] = 4 * limit * len(lengths)
         best = int(change.argmin())
         gap = best + size
         if count[gap]:
@@ -153,9 +155,10 @@ def pack_documents(
     pieces = document_pieces(df, tokenizer_file, id_column, text_column, limit)
 
     def pack(batches):
-        table = pa.Table.from_batches(list(batches))
-        if not len(table):
+        rows = [batch for batch in batches if len(batch)]
+        if not rows:
             return
+        table = pa.Table.from_batches(rows)
         # Longest first, in an order that a repeated task finds again.
         table = table.sort_by([("length", "descending"), (id_column, "ascending"), ("start", "ascending"), ("ids_crc32", "ascending")])
         sequence, offset = sum_of_squares_places(table["length"].to_numpy(), limit)
