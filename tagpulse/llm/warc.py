@@ -1,10 +1,10 @@
 """Deterministic sharded WARC archives, and reading them back.
 
-Records are range-sorted by page, so the same pages always give the same archives.
-Each task writes its own files, one gzip member per record, and starts a new file at a
-set compressed size. A file gets its final name when it's complete. The manifest, a
-Parquet table written last, lists the files that belong to the archive; what a lost or
-repeated task leaves behind isn't on it.
+Pages are cut into shards at exact ranks of their ids and sorted, so the same pages always give
+the same files, byte for byte. A shard's records go to its own files, one gzip member each,
+with a new file at a set compressed size. A file gets its final name when it's complete. The
+manifest, a Parquet table written last, lists the files that belong to the archive; what a
+lost task leaves behind isn't on it, and a repeated one finds or makes the same files.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.operators.ordering import number_rows
+
 ROLL_BYTES = 64 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 READ_BYTES = 1 << 20
@@ -58,18 +60,18 @@ def warc_record(page: int, url: str, payload: bytes, refers_to: int | None) -> b
 
 
 class RollingWriter:
-    """Writes gzip members to files of about ``roll_bytes`` each."""
+    """Writes a shard's gzip members to files of about ``roll_bytes`` each."""
 
-    def __init__(self, folder: str, roll_bytes: int):
+    def __init__(self, folder: str, shard: int, roll_bytes: int):
         self.store, self.folder = fs.FileSystem.from_uri(folder)
-        self.roll_bytes, self.done, self.file = roll_bytes, [], None
-        context = TaskContext.get()
-        self.prefix = f"{context.partitionId():06d}-{context.taskAttemptId()}"
+        self.shard, self.roll_bytes, self.done, self.file = shard, roll_bytes, [], None
 
     def add(self, record: bytes) -> None:
         if self.file is None:
-            self.name = f"{self.prefix}-{len(self.done):05d}.warc.gz"
-            self.file, self.size, self.records = self.store.open_output_stream(f"{self.folder}/{self.name}.open", compression=None), 0, 0
+            self.name = f"{self.shard:06d}-{len(self.done):05d}.warc.gz"
+            # Another attempt at the same task may be writing the same file.
+            self.open_name = f"{self.folder}/{self.name}.{TaskContext.get().taskAttemptId()}.open"
+            self.file, self.size, self.records = self.store.open_output_stream(self.open_name, compression=None), 0, 0
         member = gzip.compress(record, 6, mtime=0)
         self.file.write(member)
         self.size += len(member)
@@ -80,11 +82,22 @@ class RollingWriter:
     def close(self) -> None:
         if self.file is not None:
             self.file.close()
-            self.store.move(f"{self.folder}/{self.name}.open", f"{self.folder}/{self.name}")
+            if self.store.get_file_info(f"{self.folder}/{self.name}").type == fs.FileType.NotFound:
+                self.store.move(self.open_name, f"{self.folder}/{self.name}")
+            else:
+                self.store.delete_file(self.open_name)
             self.done.append((self.name, self.records, self.size))
             self.file = None
 
 
+def shard_starts(pages: DataFrame, shards: int) -> list[int]:
+    """The first page of each shard but the first, all of about as many pages."""
+    numbered = number_rows(pages.select("page"), [F.col("page").asc()])
+    total = numbered.count()
+    starts = numbered.groupBy(F.expr(f"(seq - 1) * {shards} div {max(total, 1)}").alias("shard")).agg(F.min("page").alias("page"))
+    return sorted({row["page"] for row in starts.collect()})[1:]
+
+
 def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
                   min_revisit_bytes: int = 0, roll_bytes: int = ROLL_BYTES) -> DataFrame:
     """Write one record per page below ``folder``, a new folder that all executors reach.
@@ -107,19 +120,27 @@ def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url
     both = revisits.select("page", "digest", "refers_to", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload")).unionByName(
         rows.select("page", F.sha1("payload").alias("digest"), F.lit(None).cast("long").alias("refers_to"), "url", "payload")
     )
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = both.repartitionByRange(parts, "page").sortWithinPartitions("page", "digest", F.col("payload").isNotNull(), "url")
+    starts = shard_starts(rows, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shard = F.size(F.filter(F.lit(starts).cast("array<bigint>"), lambda start: start <= F.col("page")))
+    ordered = both.withColumn("shard", shard).repartition(len(starts) + 1, "shard").sortWithinPartitions("shard", "page", "digest", F.col("payload").isNotNull(), "url")
 
     def write(batches):
-        writer, decision = RollingWriter(f"{folder}/data", roll_bytes), (None, None, None)
+        writer, decision, done = None, (None, None, None), []
         for batch in batches:
-            for page, digest, refers_to, url, payload in zip(*(column.to_pylist() for column in batch.columns)):
+            for page, digest, refers_to, url, payload, shard in zip(*(column.to_pylist() for column in batch.columns)):
+                if writer is None or writer.shard != shard:
+                    if writer is not None:
+                        writer.close()
+                    writer = RollingWriter(f"{folder}/data", shard, roll_bytes)
+                    done.append(writer.done)
                 if payload is None:
                     decision = page, digest, refers_to
                 else:
                     writer.add(warc_record(page, url, payload, decision[2] if decision[:2] == (page, digest) else None))
-        writer.close()
-        names, records, sizes = zip(*writer.done) if writer.done else ([], [], [])
+        if writer is not None:
+            writer.close()
+        files = [file for some in done for file in some]
+        names, records, sizes = zip(*files) if files else ([], [], [])
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(records, pa.int64()), pa.array(sizes, pa.int64())], names=["file", "records", "bytes"])
 
     store, path = fs.FileSystem.from_uri(folder)
@@ -176,4 +197,6 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], schema=schema)
 
     schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
-    return files.repartition(F.col("file")).mapInArrow(read, "page_id BIGINT, payload_bytes BIGINT, payload_digest STRING, record_type STRING, refers_to BIGINT")
+    # A number of its own, since adaptive execution would merge the few small names into one task.
+    readers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(readers).mapInArrow(read, "page_id BIGINT, payload_bytes BIGINT, payload_digest STRING, record_type STRING, refers_to BIGINT")
