@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tagpulse.llm.spans import FeatureTable, cell, find_spans, softmax, training_texts
+from tagpulse.llm.spans import Covered, FeatureTable, cell, find_spans, softmax, training_texts
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = (*KINDS, None)
@@ -34,7 +34,7 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NUMBER = re.compile(r"[0-9](?:[\x20().-]{0,2}[0-9]){5,}")
 #: Words with a mark or digit inside, such as user names.
-HANDLE = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z]+[._%+-]?[A-Za-z]*[0-9]+[A-Za-z0-9]*(?![A-Za-z0-9@])")
+HANDLE = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z]++[._%+-]?[A-Za-z]*+[0-9]++[A-Za-z0-9]*+(?!@)")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -88,9 +88,9 @@ class Node:
 def nodes(text: str, spans: list[tuple[str, int, int, bool]]) -> list[Node]:
     """What the field labels in a text, by position: the patterns' finds and tokens like them."""
     taken = sorted((a, b, KINDS.index(kind)) for kind, a, b, _ in spans)
-    found = []
+    found, covered = [], Covered((a, b) for a, b, _ in taken)
     for m in (*NUMBER.finditer(text), *HANDLE.finditer(text)):
-        if not any(a < m.end() and m.start() < b for a, b, _ in taken):
+        if not covered(*m.span()):
             found.append((*m.span(), len(KINDS)))
     out = []
     for start, end, known in sorted(taken + found):

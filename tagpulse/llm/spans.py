@@ -3,7 +3,9 @@ training rows and the fitting of label scores."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +49,19 @@ def find_spans(documents: DataFrame, id_column: str, text_column: str, find: Cal
     return rows.mapInArrow(run, f"`{id_column}` {kind}, spans ARRAY<STRUCT<kind: STRING, start: INT, end: INT, base: BOOLEAN>>")
 
 
+class Covered:
+    """Tells whether a span overlaps any of those given."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]):
+        spans = sorted(spans)
+        self._starts = [start for start, _ in spans]
+        self._ends = list(accumulate((end for _, end in spans), max))
+
+    def __call__(self, start: int, end: int) -> bool:
+        before = bisect_left(self._starts, end)
+        return before > 0 and self._ends[before - 1] > start
+
+
 def listed(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
