@@ -1,11 +1,13 @@
 """Approximate nearest neighbours by balanced posting lists.
 
-Centroids are fitted on a bounded sample and kept in every task's memory. Each vector goes
+Centroids are fitted on a bounded sample. Every task holds them in memory as a graph that joins
+each to its nearest others; a search walks it from the middle outwards. Each vector goes
 to the list of its nearest centroid, and near a boundary to the lists of others about as
 near. Long lists are cut into blocks, so none depends on one task. A query looks into the
 lists whose centroids are near enough compared with the nearest one, and on into the next
-ones until they hold enough vectors. The distances there are exact. In larger tables the lists grow longer, not more: vectors without clusters
-have their neighbours spread over a fixed share of all lists, which a query must reach.
+ones until they hold enough vectors. The distances there are exact. In larger tables the lists
+grow longer, not more: vectors without clusters have their neighbours spread over a fixed share
+of all lists, which a query must reach.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ BLOCK_VECTORS = 4_000
 BOUNDARY, COPIES = 1.1, 4
 #: A query looks into lists up to this much farther than the nearest, this many at most.
 REACH, PROBES = 1.8, 48
+#: Nearest centroids that each is joined to; centroids a walk follows at a time, and beyond those asked for.
+LINKS, STEP, SPARE = 16, 8, 16
 #: Lists, at most: so few that PROBES of them hold over nine tenths of the neighbours.
 MOST_LISTS = 512
 
@@ -38,11 +42,45 @@ def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * a @ b.T, 0)
 
 
-def nearest_lists(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All centroids for each vector, nearest first, and their distances."""
-    distance = squared_distances(vectors, centroids)
-    order = np.argsort(distance, axis=1)
-    return order, np.sqrt(np.take_along_axis(distance, order, 1))
+class CentroidGraph:
+    """Centroids around ``middle``, each joined to its nearest others and to a few far ones.
+
+    Distances are taken from the middle, where single precision loses nothing to a common offset.
+    """
+
+    def __init__(self, centroids: np.ndarray, middle: np.ndarray):
+        self.centroids, self.middle, n = centroids, middle, len(centroids)
+        near = np.concatenate([squared_distances(centroids[i : i + 1000], centroids).argsort(1)[:, 1 : LINKS + 1] for i in range(0, n, 1000)])
+        # Steps by powers of two around the ring of numbers keep the graph in one piece.
+        far = (np.arange(n)[:, None] + 2 ** np.arange(max(1, (n - 1).bit_length()))) % n
+        self.links = np.concatenate([near, far], axis=1)
+
+    def nearest(self, vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each vector the ``most`` nearest centroids that the walk finds, nearest first, and their distances.
+
+        The walk goes on from the nearest centroids seen until the links of ``most`` and a few more have been followed.
+        """
+        vectors = (vectors - self.middle).astype(np.float32)
+        n, rows = len(self.centroids), np.arange(len(vectors))[:, None]
+        most = min(most, n)
+        seen = np.full((len(vectors), n), np.inf, np.float32)
+        seen[:, 0] = squared_distances(vectors, self.centroids[:1])[:, 0]
+        followed, beam = np.zeros(seen.shape, bool), min(n, most + SPARE)
+        while True:
+            best = np.argpartition(seen, beam - 1, axis=1)[:, :beam]
+            waiting = np.where(followed[rows, best] | np.isinf(seen[rows, best]), np.inf, seen[rows, best])
+            if np.isinf(waiting).all():
+                break
+            step = min(beam, STEP)
+            following = np.take_along_axis(best, np.argpartition(waiting, step - 1, axis=1)[:, :step], 1)
+            following = np.where(np.isinf(seen[rows, following]), best[rows[:, 0], waiting.argmin(1)][:, None], following)
+            followed[rows, following] = True
+            reached = np.zeros(seen.shape, bool)
+            reached[rows, self.links[following].reshape(len(vectors), -1)] = True
+            row, centroid = np.nonzero(reached & np.isinf(seen))
+            seen[row, centroid] = ((vectors[row] - self.centroids[centroid]) ** 2).sum(1)
+        order = np.argsort(seen, axis=1)[:, :most]
+        return order, np.sqrt(np.take_along_axis(seen, order, 1))
 
 
 def fit_centroids(sample: np.ndarray, lists: int, steps: int = 8) -> np.ndarray:
@@ -56,7 +94,7 @@ def fit_centroids(sample: np.ndarray, lists: int, steps: int = 8) -> np.ndarray:
         np.add.at(sums, nearest, sample)
         full = sizes > 0
         centroids[full] = sums[full] / sizes[full, None]
-        for empty, large in zip(np.flatnonzero(~full), np.argsort(-sizes)):
+        for empty, large in zip(np.flatnonzero(~full), np.argsort(-sizes)[: full.sum()]):
             centroids[empty] = sample[random.choice(np.flatnonzero(nearest == large))]
     return centroids
 
@@ -81,11 +119,14 @@ def find_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_column
     distinct = firsts.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
 
     sample = rows.select("vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).toPandas()["vector"]
-    points = np.unique(np.array(sample.tolist(), np.float32).reshape(-1, length or 1), axis=0)
+    points = np.unique(np.array(sample.tolist(), float).reshape(-1, length or 1), axis=0)
     if not len(points):
-        points = np.zeros((1, 1), np.float32)
+        points = np.zeros((1, 1))
+    middle = points.mean(0)
+    points = (points - middle).astype(np.float32)
     lists = min(MOST_LISTS, max(1, total // LIST_VECTORS), max(1, len(points) // 8))
-    centroids = spark.sparkContext.broadcast(fit_centroids(points, lists))
+    centroids = fit_centroids(points, lists)
+    graph = spark.sparkContext.broadcast(CentroidGraph(centroids, middle))
 
     def near_lists(ratio: float, most: int, held: np.ndarray, least: int):
         """The lists within ``ratio``, ``most`` at most, but as many as it takes to hold ``least`` vectors."""
@@ -94,8 +135,10 @@ def find_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_column
         def choose(vector: pd.Series) -> pd.Series:
             out = []
             for start in range(0, len(vector), 256):
-                some = np.array(vector.iloc[start : start + 256].tolist(), np.float32)
-                found, distance = nearest_lists(some, centroids.value)
+                some = np.array(vector.iloc[start : start + 256].tolist(), float)
+                found, distance = graph.value.nearest(some, most)
+                if (held[found].sum(axis=1) < least).any():
+                    found, distance = graph.value.nearest(some, len(held))
                 within = np.minimum((distance <= ratio * distance[:, :1] + 1e-6).sum(axis=1), most)
                 enough = (np.cumsum(held[found], axis=1) < least).sum(axis=1) + 1
                 out += [f[:n] for f, n in zip(found, np.maximum(within, enough))]
@@ -103,7 +146,7 @@ def find_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_column
 
         return choose
 
-    held = np.zeros(len(centroids.value), np.int64)
+    held = np.zeros(len(centroids), np.int64)
     postings = distinct.select("ids", "vector", F.posexplode(near_lists(BOUNDARY, COPIES, held, 0)("vector")).alias("copy", "list"))
     counts = postings.groupBy("list").agg(F.count("*").alias("all"), F.count_if(F.col("copy") == 0).alias("firsts")).collect()  # at most MOST_LISTS rows
     sizes = spark.createDataFrame([(r["list"], -(-r["all"] // BLOCK_VECTORS)) for r in counts], "list INT, blocks INT")
