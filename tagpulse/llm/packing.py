@@ -31,7 +31,8 @@ REMEMBERED = 400_000
 #: space, and letters whose lower case depends on their neighbours or on composition. So do
 #: texts that composing their letters would change.
 _WHOLE = re.compile("[\x1c-\x1f\u0130\u0300-\u036f\u03a3]")
-_STOPS = re.compile(r"(?<=[^\W\d_])[.,](?=\s|$)")
+# The letter before is looked at last: most positions already fail at the mark.
+_STOPS = re.compile(r"[.,](?=\s|$)(?<=[^\W\d_].)")
 
 
 class WordIds:
@@ -56,10 +57,10 @@ class WordIds:
         plain = [word for word in words if word.isalpha()]
         for start in range(0, len(plain), 5000):
             some = plain[start : start + 5000]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            data = self._encode([" ".join(some)])[0]
+            ends = np.flatnonzero(self.ends_word[np.frombuffer(data, "<u4")]) + 1
             if len(ends) == len(some):
-                data, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
+                cuts = [0, *(4 * ends).tolist()]
                 self.words.update(zip(some, (data[a:b] for a, b in zip(cuts, cuts[1:]))))
             else:
                 self.words.update(zip(some, self._encode(some)))
