@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions import parse_event, taken_time
 from tagpulse.operators.messages import parse_events
-from tagpulse.plans import ingest, messages
+from tagpulse.plans import ingest, messages, streams
 from tagpulse.sources.sinks import drop_published, read_csv, write_csv
 from tagpulse.sources.tables import SCHEMAS, read_version
 
@@ -39,6 +39,11 @@ def test_runs_remember_ids_and_never_move_the_cursor_back(spark, scratch):
     assert cursors == sorted(cursors)
 
 
+def test_the_page_stream_starts_without_saved_state(spark, scratch):
+    folder = land(spark, scratch, {"A": "2024-01-05 00:00:00", "B": "2023-01-05 00:00:00"})
+    assert [r["photo_id"] for r in streams.stream_ingest_pages(spark, folder).collect()] == ["A"]
+
+
 def test_a_job_opens_only_the_tables_it_needs(spark, scratch):
     folder = land(spark, f"{scratch}/one", {"A": "2024-01-05 00:00:00"})
     assert ingest.parse_search_pages(spark, folder).first()["parsed"]
