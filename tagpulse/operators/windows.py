@@ -33,7 +33,7 @@ def assign_windows(
     )
 
 
-def _seconds(duration: str) -> int:
+def duration_seconds(duration: str) -> int:
     """Whole seconds of a duration such as ``60 seconds`` or ``10 minutes``."""
     amount, unit = duration.split()
     scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
@@ -56,8 +56,8 @@ def count_tags(
     token and window, are expanded. Streams (and slides that do not divide the
     duration) use Spark's ``window``, which the watermark needs.
     """
-    length_s = _seconds(duration)
-    slide_s = length_s if slide is None else _seconds(slide)
+    length_s = duration_seconds(duration)
+    slide_s = length_s if slide is None else duration_seconds(slide)
     if tokens.isStreaming or length_s % slide_s:
         return tokens.groupBy(window_column(time_col, duration, slide).alias("window"), *keys).agg(
             F.count(F.lit(1)).alias("tag_count")
@@ -120,7 +120,7 @@ def window_counts_with_rise(
     of the window just after it leaves: one aggregate, no self-join. Rows
     whose window holds no token of the key are dropped. Batch only.
     """
-    length_s, slide_s = _seconds(duration), _seconds(slide)
+    length_s, slide_s = duration_seconds(duration), duration_seconds(slide)
     if length_s % slide_s:
         raise ValueError("the slide must divide the window length")
     copies = length_s // slide_s
