@@ -107,13 +107,13 @@ def compare_pairs(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """``pairs`` (x, y) with the sizes of their shingle sets' intersection and union."""
 
     def run(batches):
-        known: dict[int, np.ndarray] = {}
+        known: dict[tuple[int, int], np.ndarray] = {}  # by id and text, as an id may have several texts
         for whole in batches:
             for batch, ys in text_blocks(iter([whole]), "y_text"):
                 for part, xs in text_blocks(iter([batch]), "x_text"):
                     both = []
-                    for ids, column in ((part.column("x"), part.column("x_text")), (part.column("y"), part.column("y_text"))):
-                        ids = ids.to_pylist()
+                    for side in "xy":
+                        ids, column = list(zip(part.column(side).to_pylist(), part.column(f"{side}_hash").to_pylist())), part.column(f"{side}_text")
                         new = {i: at for at, i in enumerate(ids) if i not in known}
                         if new:
                             sets = shingle_sets(column.take(pa.array(list(new.values()))).cast(pa.large_string()).fill_null(""), words)
@@ -125,8 +125,8 @@ def compare_pairs(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
                     if sum(map(len, known.values())) > 1_000_000:
                         known.clear()
 
-    left, right = (texts.select(F.col("id").alias(c), F.col("text").alias(f"{c}_text")) for c in "xy")
-    return pairs.join(left, "x").join(right, "y").select("x", "y", "x_text", "y_text").mapInArrow(run, "x BIGINT, y BIGINT, shared BIGINT, together BIGINT")
+    left, right = (texts.select(F.col("id").alias(c), F.col("text").alias(f"{c}_text"), F.xxhash64("text").alias(f"{c}_hash")) for c in "xy")
+    return pairs.join(left, "x").join(right, "y").select("x", "y", "x_text", "y_text", "x_hash", "y_hash").mapInArrow(run, "x BIGINT, y BIGINT, shared BIGINT, together BIGINT")
 
 
 def may_link(a: str, b: str, threshold: Fraction, keys: str = "listed") -> Column:
