@@ -12,11 +12,15 @@ from tagpulse.operators.ranking import top_tags
 from tagpulse.operators.windows import (
     assign_windows,
     count_tags,
+    each_window,
     pane_counts,
-    window_counts_with_rise,
+    rising_counts,
+    window_of,
+    window_runs,
     with_bound_text,
 )
 from tagpulse.session import pin_settings, run_dir
+from tagpulse.sources.sinks import write_by_date
 from tagpulse.sources.topic import read_topic
 
 COUNT_COLUMNS = ("window", "lat", "lon", "tag", "tag_count")
@@ -108,10 +112,9 @@ def rising_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sliding window and area, the five tags that gained most occurrences
     over the window one slide earlier (ties by tag); only tags that rose."""
     tokens = msg.timed_tokens(_topic(spark, tables_dir))
-    counts = with_bound_text(window_counts_with_rise(tokens)).where(F.col("rise") > 0)
     w = Window.partitionBy("window", "lat", "lon").orderBy(F.col("rise").desc(), F.col("tag").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 5)
-    return ranked.select("window_start", "lat", "lon", "tag", "tag_count", "rise", "rank")
+    ranked = rising_counts(tokens).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 5)
+    return with_bound_text(ranked).select("window_start", "lat", "lon", "tag", "tag_count", "rise", "rank")
 
 
 def top_tags_by_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,26 +122,34 @@ def top_tags_by_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
     owners who used them (then occurrences, then tag), so one prolific poster
     cannot make a tag trend on its own.
 
-    Repeats of an (owner, tag) inside a 5-second pane are removed before the
-    12-fold window expansion; the distinct count is Spark's two-phase distinct
-    aggregate, keyed finely enough that a hot owner spreads over many groups.
+    Each owner's occurrences are counted per 5-second pane. An owner who used the tag less
+    than a window ago is only new to the windows that start after that pane, so the
+    owners of a window are a plain sum and no row is made for an owner and window.
     """
     events = msg.with_event_time(msg.parse_events(_topic(spark, tables_dir), keep=()))
     tokens = events.select(
         "owner", "event_time", "lat", "lon", F.explode(msg.tag_tokens("tags")).alias("tag")
     )
-    panes = pane_counts(tokens, "event_time", 5, ("lat", "lon", "tag", "owner"))
-    starts = F.sequence(F.col("_pane") - 11, F.col("_pane"))
-    spread = panes.select("lat", "lon", "tag", "owner", "_n", F.explode(starts).alias("_start"))
-    counts = spread.groupBy("_start", "lat", "lon", "tag").agg(
-        F.count_distinct("owner").alias("owners"), F.sum("_n").alias("tag_count")
+    keys, copies = ("lat", "lon", "tag"), 12
+    panes = pane_counts(tokens, "event_time", 5, (*keys, "owner"))
+    before = F.lag("_pane").over(Window.partitionBy(*keys, "owner").orderBy("_pane"))
+    panes = panes.withColumn("_new", F.greatest(F.col("_pane") - (copies - 1), before + 1))
+    first, none = F.col("_pane") - (copies - 1), F.lit(0).cast("long")
+    span = lambda start, n, owners: F.struct(start.alias("_first"), F.col("_pane").alias("_last"), n.alias("tag_count"), owners.alias("owners"))
+    owner = F.col("owner").isNotNull().cast("long")
+    spans = F.when(F.col("_new") == first, F.array(span(first, F.col("_n"), owner))).otherwise(
+        F.array(span(first, F.col("_n"), none), span(F.col("_new"), none, owner))
     )
+    summed = panes.select(*keys, F.inline(spans)).groupBy(*keys, "_first", "_last").agg(
+        F.sum("tag_count").alias("tag_count"), F.sum("owners").alias("owners")
+    )
+    counts = each_window(window_runs(summed, keys, ("tag_count", "owners"), copies), "tag_count")
     order = [F.col("owners").desc(), F.col("tag_count").desc(), F.col("tag").asc()]
     ranked = counts.withColumn(
         "rank", F.row_number().over(Window.partitionBy("_start", "lat", "lon").orderBy(*order))
     ).where(F.col("rank") <= 5)
-    start = F.date_format(F.timestamp_seconds(F.col("_start") * 5), "yyyy-MM-dd HH:mm:ss")
-    return ranked.select(start.alias("window_start"), "lat", "lon", "tag", "owners", "tag_count", "rank")
+    ranked = with_bound_text(ranked.withColumn("window", window_of(F.col("_start"), 60, 5)))
+    return ranked.select("window_start", "lat", "lon", "tag", "owners", "tag_count", "rank")
 
 
 def backfill_window_counts(
@@ -157,8 +168,7 @@ def backfill_window_counts(
     )
     out = out_dir or run_dir(spark, "backfill_window_counts")
     table = counts.select(*BOUNDED_COUNT_COLUMNS, "window_date")
-    # Static, so that dates which the new counts lack go too.
-    table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("window_date").parquet(out)
+    write_by_date(table, out, "window_date")
     return spark.read.schema(table.schema).parquet(out).select(*BOUNDED_COUNT_COLUMNS)
 
 
