@@ -1,7 +1,6 @@
 """Secrets in texts: fixed patterns, and a linear-chain conditional random field beyond them.
 
-The field tags the tokens around anything that looks like a key as begin, inside or outside
-of a secret, by their shape, their neighbours and what kind of file the text resembles. It's
+The field tags every token of a text as begin, inside or outside of a secret, by its shape, its neighbours and what kind of file the text resembles. It's
 trained on a sample in which the patterns' finds are the labels, so it carries what
 surrounds known secrets over to secrets that no pattern describes.
 """
@@ -14,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tagpulse.llm.spans import Covered, FeatureTable, cell, find_spans, softmax, training_texts
-from tagpulse.llm.text import text_blocks
+from tagpulse.llm.spans import CELLS, Covered, FeatureTable, find_spans, softmax, training_texts
+from tagpulse.llm.text import mix, text_blocks
 
 KINDS = ("assign", "access", "hex", "secret")
 #: Documents whose patterns the field learns from, at most.
@@ -26,13 +25,27 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-#: What the field takes a closer look at: long runs that hold a digit and a letter.
-KEY_LIKE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}")
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+|[^\sA-Za-z0-9+/_=-]")
-BEFORE, AFTER = 48, 24
-#: Longer chains are cut into parts of this many tokens to learn from.
+#: Longer texts are cut into chains of this many tokens to learn from.
 CHAIN = 80
+#: Chains without anything that looks like a key that one step of learning takes at least.
+PLAIN_CHAINS = 1_000
+#: Long tokens that hold a digit and a letter look like keys.
+KEY_LENGTH = 12
 BEGIN, INSIDE, OUTSIDE = range(3)
+LOWER, UPPER, DIGIT, FOREIGN, MARK = 1, 2, 4, 256, 512
+
+
+def _character_kinds() -> np.ndarray:
+    """What each character adds to its token's shape; 0 for white space. The last entry stands for all further ones."""
+    kinds = np.full(0x3002, FOREIGN, np.int32)
+    kinds[:128] = MARK + (np.arange(128) << 10)
+    for characters, kind in (("az", LOWER), ("AZ", UPPER), ("09", DIGIT), *((c + c, 8 << i) for i, c in enumerate("+/_=-"))):
+        kinds[ord(characters[0]) : ord(characters[1]) + 1] = kind
+    kinds[[code for code in range(0x3001) if chr(code).isspace()]] = 0
+    return kinds
+
+
+_KINDS = _character_kinds()
 
 
 def pattern_spans(text: str) -> list[tuple[str, int, int, bool]]:
@@ -41,33 +54,51 @@ def pattern_spans(text: str) -> list[tuple[str, int, int, bool]]:
     return found + [("hex", *m.span(), True) for m in HEX.finditer(text)]
 
 
-def neighbourhoods(text: str) -> list[list[tuple[str, int, int]]]:
-    """The tokens around key-like runs; runs near each other share a chain."""
-    areas: list[list[int]] = []
-    for m in KEY_LIKE.finditer(text):
-        run = m[0]
-        if run.isalpha() or not any(map(str.isdigit, run)) or not any(map(str.isalpha, run)):
-            continue
-        start, end = max(0, m.start() - BEFORE), m.end() + AFTER
-        if areas and start <= areas[-1][1]:
-            areas[-1][1] = end
-        else:
-            areas.append([start, end])
-    return [[(m[0], *m.span()) for m in TOKEN.finditer(text, start, end)] for start, end in areas]
-
-
-def shape(token: str) -> str:
-    kinds = {"a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else c for c in set(token)}
-    return "".join(sorted(kinds)) + str(min(len(token).bit_length(), 7))
+class Tokens:
+    """All tokens of some texts: runs of key characters, and single other ones.
 
+    ``starts`` and ``ends`` count code points from the start of the first text, as ``offsets``
+    does for each text; ``first`` holds the number of each text's first token, with the total at the end.
+    """
 
-def token_features(tokens: list[str], file_kind: str) -> list[list[int]]:
-    shapes, words = [shape(t) for t in tokens], [t.lower() for t in tokens]
-    at = lambda list_, i: list_[i] if 0 <= i < len(list_) else ""
-    return [
-        [cell(f) for f in ("all", f"s {shapes[i]}", f"p {at(words, i - 1)}", f"q {at(words, i - 2)} {at(words, i - 1)}", f"n {at(shapes, i + 1)}", f"k {file_kind} {shapes[i]}", f"c {at(shapes, i - 1)} {shapes[i]}")]
-        for i in range(len(tokens))
-    ]
+    def __init__(self, texts: list[str]):
+        self.offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        codes = np.frombuffer("".join(text + "\n" for text in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+        kinds = _KINDS[np.minimum(codes, len(_KINDS) - 1)]
+        inside = (kinds > 0) & (kinds < FOREIGN)
+        before = np.append(False, inside[:-1])
+        opens = (kinds > 0) & ~(inside & before)
+        self.starts = np.flatnonzero(opens)
+        after = np.append(inside[1:], False)
+        self.ends = np.flatnonzero((kinds > 0) & ~(inside & after)) + 1
+        self.first = np.searchsorted(self.starts, self.offsets)
+        if not len(self.starts):
+            self.shapes = self.words = np.zeros(0, np.uint64)
+            self.key_like = np.zeros(0, bool)
+            return
+        held = np.bitwise_or.reduceat(kinds, self.starts)
+        lengths = self.ends - self.starts
+        self.key_like = (lengths >= KEY_LENGTH) & (held & DIGIT > 0) & (held & (LOWER | UPPER) > 0) & (held < FOREIGN)
+        self.shapes = held.astype(np.uint64) * np.uint64(8) + np.minimum(np.frexp(lengths)[1], 7).astype(np.uint64)
+        place = np.arange(len(codes)) - self.starts[np.cumsum(opens) - 1]
+        lowered = codes + np.where(kinds == UPPER, 32, 0).astype(np.uint32)
+        letters = np.where(kinds > 0, mix(lowered.astype(np.uint64) + (place.astype(np.uint64) << np.uint64(32))), np.uint64(0))
+        self.words = np.add.reduceat(letters, self.starts)
+
+    def features(self, texts: list[str]) -> np.ndarray:
+        """Feature cells of every token; those of neighbours stay within a text."""
+        of_text = np.repeat(np.arange(len(texts)), np.diff(self.first))
+        kind = np.array([("prose", "settings", "code").index(file_kind(text)) + 1 for text in texts], np.uint64)[of_text]
+
+        def at(values: np.ndarray, by: int) -> np.ndarray:
+            moved, same = np.roll(values, -by), np.roll(of_text, -by) == of_text
+            same[len(same) - by if by > 0 else 0 : len(same) if by > 0 else -by] = False
+            return np.where(same, moved, np.uint64(0))
+
+        none, last = np.zeros(len(of_text), np.uint64), at(self.words, -1)
+        pairs = [(none, none), (self.shapes, none), (last, none), (last, at(self.words, -2)), (at(self.shapes, 1), none), (self.shapes, kind), (self.shapes, at(self.shapes, -1))]
+        cells = [mix(mix(a + np.uint64(i)) + b) % np.uint64(CELLS) for i, (a, b) in enumerate(pairs, 1)]
+        return np.stack(cells, 1).astype(np.int16)
 
 
 def file_kind(text: str) -> str:
@@ -83,102 +114,112 @@ class SecretTagger:
         self.table, self.moves = FeatureTable(3), np.zeros((3, 3))
         self.moves[OUTSIDE, INSIDE] = -30.0  # nothing is inside before it begins
 
-    def fit(self, chains: list[tuple[list[list[int]], list[int]]], steps: int = 60) -> None:
-        """Gradient steps on the likelihood of labelled chains, all at once (forward-backward)."""
-        if not chains:
+    def fit(self, features: np.ndarray, labels: np.ndarray, marked: np.ndarray, steps: int = 60) -> None:
+        """Gradient steps on the likelihood of labelled chains (forward-backward), whose unused ends are labelled -1.
+
+        Each step takes all ``marked`` chains and a part of the others; all parts have their turn.
+        """
+        if not len(labels):
             self.table.scores[:, OUTSIDE] = 1.0
             return
-        longest = max(len(labels) for _, labels in chains)
-        features = np.zeros((len(chains), longest, len(chains[0][0][0])), np.int64)
-        labels, there = np.zeros((len(chains), longest), np.int64), np.zeros((len(chains), longest), bool)
-        for i, (f, l) in enumerate(chains):
-            features[i, : len(l)], labels[i, : len(l)], there[i, : len(l)] = f, l, True
-        truth = np.eye(3)[labels]
         pace = np.full((3, 3), 1e-6)
-        for _ in range(steps):
-            scores = self.table.scores[features].sum(axis=2) * there[..., None]
-            ahead, back = [scores[:, 0]], [np.zeros((len(chains), 3))]
-            for t in range(1, longest):
-                on = np.logaddexp.reduce(ahead[-1][:, :, None] + self.moves, axis=1) + scores[:, t]
-                ahead.append(np.where(there[:, t, None], on, ahead[-1]))
-            for t in range(longest - 1, 0, -1):
-                on = np.logaddexp.reduce(self.moves + (scores[:, t] + back[-1])[:, None, :], axis=2)
-                back.append(np.where(there[:, t, None], on, back[-1]))
-            back.reverse()
-            error = softmax(np.stack(ahead, 1) + np.stack(back, 1)) - truth
-            slope = 0.1 * np.where(self.moves > -30, self.moves, 0)
-            for t in range(1, longest):
-                pair = ahead[t - 1][:, :, None] + self.moves + (scores[:, t] + back[t])[:, None, :]
-                pair = softmax(pair.reshape(-1, 9)).reshape(-1, 3, 3) - truth[:, t - 1, :, None] * truth[:, t, None, :]
-                slope += pair[there[:, t]].sum(axis=0)
-            self.table.step(features[there], error[there])
-            pace += slope**2
-            change = 0.3 * slope / np.sqrt(pace)
-            change[OUTSIDE, INSIDE] = 0
-            self.moves -= change
-
-    def tag(self, chains: list[list[list[int]]]) -> list[np.ndarray]:
-        """The likeliest tags of each chain (Viterbi), chains side by side."""
-        if not chains:
-            return []
-        order = sorted(range(len(chains)), key=lambda i: -len(chains[i]))
-        lengths = np.array([len(chains[i]) for i in order])
-        begins = np.append(0, np.cumsum(lengths))
-        scores = self.table.rate(np.array([f for i in order for f in chains[i]]))
-        best, came = scores[begins[:-1]].copy(), []
+        others = np.flatnonzero(~marked)
+        parts = min(steps, max(1, len(others) // PLAIN_CHAINS))
+        for step in range(steps):
+            taken = np.append(np.flatnonzero(marked), others[step % parts :: parts])
+            self._step(features[taken], labels[taken], pace)
+
+    def _step(self, features: np.ndarray, labels: np.ndarray, pace: np.ndarray) -> None:
+        there, longest = labels >= 0, labels.shape[1]
+        truth = np.eye(3)[labels] * there[..., None]
+        scores = self.table.scores[features].sum(axis=2) * there[..., None]
+        ahead, back = [scores[:, 0]], [np.zeros((len(labels), 3))]
+        for t in range(1, longest):
+            on = np.logaddexp.reduce(ahead[-1][:, :, None] + self.moves, axis=1) + scores[:, t]
+            ahead.append(np.where(there[:, t, None], on, ahead[-1]))
+        for t in range(longest - 1, 0, -1):
+            on = np.logaddexp.reduce(self.moves + (scores[:, t] + back[-1])[:, None, :], axis=2)
+            back.append(np.where(there[:, t, None], on, back[-1]))
+        back.reverse()
+        error = softmax(np.stack(ahead, 1) + np.stack(back, 1)) - truth
+        slope = 0.1 * np.where(self.moves > -30, self.moves, 0)
+        for t in range(1, longest):
+            pair = ahead[t - 1][:, :, None] + self.moves + (scores[:, t] + back[t])[:, None, :]
+            pair = softmax(pair.reshape(-1, 9)).reshape(-1, 3, 3) - truth[:, t - 1, :, None] * truth[:, t, None, :]
+            slope += pair[there[:, t]].sum(axis=0)
+        self.table.step(features[there], error[there])
+        pace += slope**2
+        change = 0.3 * slope / np.sqrt(pace)
+        change[OUTSIDE, INSIDE] = 0
+        self.moves -= change
+
+    def tag(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """The likeliest tag of every token (Viterbi), chains side by side; ``first`` tells where each begins, and the end."""
+        order = np.argsort(-np.diff(first), kind="stable")[: np.count_nonzero(np.diff(first))]
+        lengths, begins = np.diff(first)[order], first[:-1][order]
+        tags = np.full(len(features), OUTSIDE, np.int8)
+        if not len(lengths):
+            return tags
+        scores = np.concatenate([self.table.rate(features[at : at + 50_000]) for at in range(0, len(features), 50_000)])
+        best, came = scores[begins], []
         best[:, INSIDE] -= 30.0
         for t in range(1, lengths[0]):
             going = int(np.searchsorted(-lengths, -t, "left"))  # chains longer than t
             ways = best[:going, :, None] + self.moves
-            came.append(ways.argmax(axis=1))
+            came.append(ways.argmax(axis=1).astype(np.int8))
             best[:going] = ways.max(axis=1) + scores[begins[:going] + t]
-        tags = [np.zeros(n, np.int64) for n in lengths]
-        for i, n in enumerate(lengths):
-            state = int(best[i].argmax())
-            for t in range(n - 1, -1, -1):
-                tags[i][t] = state
-                if t:
-                    state = int(came[t - 1][i, state])
-        return [tags[i] for i in np.argsort(order)]
-
-
-def labelled_chains(text: str) -> list[tuple[list[list[int]], list[int]]]:
-    """Chains of a text whose labels are the values that the patterns found."""
-    values = [m.span(1) for m in ASSIGN.finditer(text) if len(m[1]) >= 6] + [s[1:3] for s in pattern_spans(text) if s[0] != "assign"]
-    out = []
-    for tokens in neighbourhoods(text):
-        labels = [OUTSIDE] * len(tokens)
-        for i, (_, start, end) in enumerate(tokens):
-            inside = [v for v in values if start < v[1] and v[0] < end]
-            if inside:
-                labels[i] = INSIDE if i and labels[i - 1] != OUTSIDE and tokens[i - 1][2] > inside[0][0] else BEGIN
-        features = token_features([t for t, _, _ in tokens], file_kind(text))
-        out += [(features[at : at + CHAIN], labels[at : at + CHAIN]) for at in range(0, len(labels), CHAIN)]
-    return out
+        state = best.argmax(axis=1)
+        for t in range(lengths[0] - 1, -1, -1):
+            going = int(np.searchsorted(-lengths, -t, "left"))
+            tags[begins[:going] + t] = state[:going]
+            if t:
+                state[:going] = came[t - 1][np.arange(going), state[:going]]
+        return tags
+
+
+def labelled_chains(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features and labels of all tokens in chains, the labels being the values that the
+    patterns found, and whether a chain holds such a value or what looks like a key."""
+    tokens = Tokens(texts)
+    labels = np.full(len(tokens.starts), OUTSIDE, np.int8)
+    for text, offset in zip(texts, tokens.offsets):
+        values = [m.span(1) for m in ASSIGN.finditer(text) if len(m[1]) >= 6] + [s[1:3] for s in pattern_spans(text) if s[0] != "assign"]
+        for start, end in sorted(values):
+            at, to = np.searchsorted(tokens.ends, offset + start, "right"), np.searchsorted(tokens.starts, offset + end)
+            labels[at + 1 : to] = INSIDE
+            if labels[at] == OUTSIDE:
+                labels[at] = BEGIN
+    begins = np.concatenate([np.arange(a, b, CHAIN) for a, b in zip(tokens.first[:-1], tokens.first[1:])] or [np.zeros(0, int)]).astype(int)
+    ends = np.minimum(begins + CHAIN, tokens.first[np.searchsorted(tokens.first, begins, "right")])
+    place = begins[:, None] + np.arange(CHAIN)
+    there = place < ends[:, None]
+    place = np.where(there, place, 0)
+    marked = ((labels != OUTSIDE) | tokens.key_like)[place] & there if len(place) else there
+    return tokens.features(texts)[place], np.where(there, labels[place], -1) if len(place) else there.astype(np.int8), marked.any(axis=1)
 
 
 def train_tagger(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", rows: int = TRAINING_ROWS) -> SecretTagger:
     """Fit the tagger on the patterns' finds in at most ``rows`` documents."""
     tagger = SecretTagger()
-    tagger.fit([chain for text in training_texts(documents, id_column, text_column, rows) for chain in labelled_chains(text)])
+    tagger.fit(*labelled_chains(training_texts(documents, id_column, text_column, rows)))
     return tagger
 
 
 def scan_texts(texts: list[str], tagger: SecretTagger) -> list[list[tuple[str, int, int, bool]]]:
     """The patterns' spans of each text, and those that the tagger adds where no pattern matched."""
-    out = [pattern_spans(text) for text in texts]
-    chains = [(i, tokens) for i, text in enumerate(texts) for tokens in neighbourhoods(text)]
-    kinds = {i: file_kind(texts[i]) for i, _ in chains}
-    tags = tagger.tag([token_features([t for t, _, _ in tokens], kinds[i]) for i, tokens in chains])
-    known = [Covered(s[1:3] for s in spans) for spans in out]
-    for (i, tokens), tagged in zip(chains, tags):
-        found: list[list[int]] = []
-        for (_, start, end), tag in zip(tokens, tagged):
-            if tag == BEGIN or tag == INSIDE and not found:
-                found.append([start, end])
-            elif tag == INSIDE:
-                found[-1][1] = end
-        out[i] += [("secret", a, b, False) for a, b in found if not known[i](a, b)]
+    out, tokens = [pattern_spans(text) for text in texts], Tokens(texts)
+    tags = tagger.tag(tokens.features(texts), tokens.first)
+    begins = np.flatnonzero(tags == BEGIN)
+    outside = np.append(np.flatnonzero(tags != INSIDE), len(tags))
+    lasts = outside[np.searchsorted(outside, begins, "right")] - 1  # tokens inside follow their beginning
+    known: dict[int, Covered] = {}
+    for i, a, b in zip((np.searchsorted(tokens.first, begins, "right") - 1).tolist(), begins, lasts):
+        b = min(b, tokens.first[i + 1] - 1)
+        start, end = int(tokens.starts[a] - tokens.offsets[i]), int(tokens.ends[b] - tokens.offsets[i])
+        if i not in known:
+            known[i] = Covered(s[1:3] for s in out[i])
+        if not known[i](start, end):
+            out[i].append(("secret", start, end, False))
     return out
 
 

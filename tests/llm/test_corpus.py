@@ -292,3 +292,11 @@ def test_most_neighbours_are_found_where_only_some_lists_are_searched(spark, mon
         got.setdefault(r["query_id"], set()).add(r["vec_id"])
     hits = [len(got[q] & set(((points - points[q]) ** 2).sum(1).argsort()[1:11].tolist())) for q in range(0, 6000, 100)]
     assert np.mean(hits) >= 9
+
+
+def test_every_token_is_tagged():
+    """Also short words far from anything that looks like a key."""
+    tagger = secret_scan.SecretTagger()
+    tagger.table.scores[:, secret_scan.BEGIN] = 1.0
+    found = secret_scan.scan_texts(["é ab", "", "\u00a0x;"], tagger)
+    assert [[span[1:3] for span in spans] for spans in found] == [[(0, 1), (2, 4)], [], [(1, 2), (2, 3)]]
