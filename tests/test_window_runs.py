@@ -39,3 +39,9 @@ def test_owners_are_counted_without_a_row_per_window(spark, scratch):
     top = top_tags_by_owners(spark, scratch)
     assert "distinct" not in top._jdf.queryExecution().optimizedPlan().toString()
     assert {r["owners"] for r in top.collect()} == {1} and top.count() == 23
+
+
+def test_only_windows_that_rise_are_made(tokens):
+    rows = w.rising_counts(tokens, keys=("tag",)).select(F.unix_seconds("window.start"), "tag", "tag_count", "rise").collect()
+    counts = expected()
+    assert {tuple(r) for r in rows} == {(at, tag, n, n - counts[at - 5, tag]) for (at, tag), n in counts.items() if n > counts[at - 5, tag]}
