@@ -45,3 +45,11 @@ def test_only_windows_that_rise_are_made(tokens):
     rows = w.rising_counts(tokens, keys=("tag",)).select(F.unix_seconds("window.start"), "tag", "tag_count", "rise").collect()
     counts = expected()
     assert {tuple(r) for r in rows} == {(at, tag, n, n - counts[at - 5, tag]) for (at, tag), n in counts.items() if n > counts[at - 5, tag]}
+
+
+def test_counts_without_the_empty_tag_shuffle_no_row_per_window(tokens):
+    counts = w.count_tags(tokens.where("tag <> ''"), keys=("tag",))
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("sequence(") < plan.index("Repartition")  # windows come after the last shuffle
+    rows = counts.select(F.unix_seconds("window.start").alias("at"), "tag", "tag_count").collect()
+    assert {(r["at"], r["tag"]): r["tag_count"] for r in rows} == {k: n for k, n in expected().items() if k[1]}
