@@ -53,3 +53,13 @@ def test_counts_without_the_empty_tag_shuffle_no_row_per_window(tokens):
     assert plan.index("sequence(") < plan.index("Repartition")  # windows come after the last shuffle
     rows = counts.select(F.unix_seconds("window.start").alias("at"), "tag", "tag_count").collect()
     assert {(r["at"], r["tag"]): r["tag_count"] for r in rows} == {k: n for k, n in expected().items() if k[1]}
+
+
+def test_dates_are_written_without_a_sort(spark, scratch):
+    from tagpulse.sources.sinks import write_by_date
+
+    for days in (3, 1):  # the second time, two dates go
+        rows = spark.range(days).select("id", F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("day"))
+        write_by_date(rows, f"{scratch}/days", "day")
+        assert spark.read.parquet(f"{scratch}/days").count() == days
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
