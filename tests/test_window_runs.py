@@ -63,3 +63,18 @@ def test_dates_are_written_without_a_sort(spark, scratch):
         write_by_date(rows, f"{scratch}/days", "day")
         assert spark.read.parquet(f"{scratch}/days").count() == days
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_closed_windows_come_in_slices(monkeypatch):
+    import pyarrow as pa
+
+    from tagpulse.streaming import panes as p
+
+    rows = Counter((second // 5, tag) for second, tag in TOKENS if second is not None)
+    table = pa.table({"pane": [k[0] for k in rows], "lat": ["1"] * len(rows), "lon": ["2"] * len(rows), "tag": [k[1] for k in rows], "n": list(rows.values())}, schema=p._PANES)
+    for closed, mark in ((0, 10**8), (30_000, 3_640_000)):
+        whole = p.windows_between(table, closed, mark, 60_000, 5_000).to_pylist()
+        for size in (1, 2, 5, 100):
+            monkeypatch.setattr(p, "SLICE_ROWS", size)
+            slices = [row for part in p.windows_in_slices(table, closed, mark, 60_000, 5_000) for row in part.to_pylist()]
+            assert sorted(map(str, slices)) == sorted(map(str, whole)) and whole
