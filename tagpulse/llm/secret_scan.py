@@ -19,6 +19,8 @@ from tagpulse.llm.text import mix, text_blocks
 KINDS = ("assign", "access", "hex", "secret")
 #: Documents whose patterns the field learns from, at most.
 TRAINING_ROWS = 4_000
+#: Text whose features are made at once for training.
+BLOCK_CHARACTERS = 1 << 18
 #: The first letter stands apart so that the search can skip to it.
 ASSIGN = re.compile(
     r"""[pPsStTaA](?:(?<=[pP])(?i:assword|asswd)|(?<=[sS])(?i:ecret)|(?<=[tT])(?i:oken)|(?<=[aA])(?i:pi_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII
@@ -198,10 +200,24 @@ def labelled_chains(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return tokens.features(texts)[place], np.where(there, labels[place], -1) if len(place) else there.astype(np.int8), marked.any(axis=1)
 
 
+def chains_in_blocks(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``labelled_chains`` made for ``BLOCK_CHARACTERS`` of text (or one text) at a time, since
+    the steps to a feature take many times the memory of the text and of the features."""
+    ends = np.cumsum([len(text) for text in texts])
+    blocks, start = [], 0
+    while start < len(texts) or not blocks:
+        before = int(ends[start - 1]) if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + BLOCK_CHARACTERS, "right")))
+        blocks.append(labelled_chains(texts[start:stop]))
+        start = stop
+    features, labels, marked = zip(*blocks)
+    return np.concatenate(features), np.concatenate(labels), np.concatenate(marked)
+
+
 def train_tagger(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", rows: int = TRAINING_ROWS) -> SecretTagger:
     """Fit the tagger on the patterns' finds in at most ``rows`` documents."""
     tagger = SecretTagger()
-    tagger.fit(*labelled_chains(training_texts(documents, id_column, text_column, rows)))
+    tagger.fit(*chains_in_blocks(training_texts(documents, id_column, text_column, rows)))
     return tagger
 
 

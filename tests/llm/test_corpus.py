@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import re
 import zlib
 
@@ -300,3 +301,20 @@ def test_every_token_is_tagged():
     tagger.table.scores[:, secret_scan.BEGIN] = 1.0
     found = secret_scan.scan_texts(["é ab", "", "\u00a0x;"], tagger)
     assert [[span[1:3] for span in spans] for spans in found] == [[(0, 1), (2, 4)], [], [(1, 2), (2, 3)]]
+
+
+def test_features_to_learn_from_are_made_in_blocks(monkeypatch):
+    """The same chains as from all texts at once, with a fraction of the memory."""
+    texts = [prose(i, 300) + f" password={i:012x}" for i in range(400)] + [""]  # made-up passwords
+    peaks, found = [], []
+    for make in (secret_scan.labelled_chains, secret_scan.chains_in_blocks):
+        monkeypatch.setattr(secret_scan, "BLOCK_CHARACTERS", 20_000)
+        tracemalloc.start()
+        found.append(make(texts))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    (features, labels, marked), (by_block, *others) = found
+    there = labels >= 0
+    assert np.array_equal(features[there], by_block[there]) and np.array_equal(labels, others[0]) and np.array_equal(marked, others[1])
+    assert peaks[1] < peaks[0] / 3
+    assert [len(part) for part in secret_scan.chains_in_blocks([])] == [0, 0, 0]
