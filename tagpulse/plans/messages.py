@@ -19,8 +19,9 @@ from tagpulse.operators.windows import (
     window_runs,
     with_bound_text,
 )
-from tagpulse.session import pin_settings, run_dir
+from tagpulse.session import pin_settings, run_dir, spread_table
 from tagpulse.sources.sinks import write_by_date
+from tagpulse.sources.tables import table_path
 from tagpulse.sources.topic import read_topic
 
 COUNT_COLUMNS = ("window", "lat", "lon", "tag", "tag_count")
@@ -30,6 +31,7 @@ TOP_COLUMNS = ("window_start", "lat", "lon", "tag", "tag_count")
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     pin_settings(spark)
+    spread_table(spark, table_path(tables_dir, "photo_messages"))
     return read_topic(spark, tables_dir)
 
 
