@@ -78,3 +78,21 @@ def test_closed_windows_come_in_slices(monkeypatch):
             monkeypatch.setattr(p, "SLICE_ROWS", size)
             slices = [row for part in p.windows_in_slices(table, closed, mark, 60_000, 5_000) for row in part.to_pylist()]
             assert sorted(map(str, slices)) == sorted(map(str, whole)) and whole
+
+
+def test_a_large_topic_gets_more_tasks(spark, scratch, monkeypatch):
+    from tagpulse import session
+    from tagpulse.plans import messages
+    from tests.streams import event, write_batches
+
+    write_batches(scratch, [[event(str(i), "2024-01-01 00:00:01", "a") for i in range(3)]])  # made-up photos
+    before, tasks = spark.conf.getAll, session.shuffle_tasks(spark)
+    assert messages.window_tag_counts(spark, scratch).rdd.getNumPartitions() == tasks and spark.conf.getAll == before
+    monkeypatch.setattr(session, "BYTES_PER_TASK", 100)
+    try:
+        counts = messages.window_tag_counts(spark, scratch)
+        assert counts.rdd.getNumPartitions() > tasks
+        assert [r["tag_count"] for r in counts.collect()] == [3] * 12
+    finally:
+        spark.conf.unset(session._READERS)
+        spark.conf.unset(session._SHUFFLERS)
