@@ -92,7 +92,9 @@ def test_a_large_topic_gets_more_tasks(spark, scratch, monkeypatch):
     try:
         counts = messages.window_tag_counts(spark, scratch)
         assert counts.rdd.getNumPartitions() > tasks
+        assert spark.conf.get(session._MERGED) == "100"  # nor does Spark merge them into larger ones
         assert [r["tag_count"] for r in counts.collect()] == [3] * 12
     finally:
         spark.conf.unset(session._READERS)
         spark.conf.unset(session._SHUFFLERS)
+        spark.conf.unset(session._MERGED)
