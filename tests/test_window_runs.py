@@ -98,3 +98,17 @@ def test_a_large_topic_gets_more_tasks(spark, scratch, monkeypatch):
         spark.conf.unset(session._READERS)
         spark.conf.unset(session._SHUFFLERS)
         spark.conf.unset(session._MERGED)
+
+
+def test_pane_counts_are_summed_up_while_they_are_read(monkeypatch):
+    import pyarrow as pa
+
+    from tagpulse.streaming import panes as p
+
+    monkeypatch.setattr(p, "WAITING_ROWS", 10)
+    held, sums = [], p._sums
+    monkeypatch.setattr(p, "_sums", lambda table: held.append(len(table)) or sums(table))
+    part = pa.table({"pane": [1, 2], "lat": ["1", None], "lon": ["2", "2"], "tag": ["a", ""], "n": [1, 3]}, schema=p._PANES)
+    assert sorted(r["n"] for r in p.sum_up([part] * 100).to_pylist()) == [100, 300]
+    assert max(held) <= 14  # not all 200 rows at once
+    assert len(p.sum_up([])) == 0
