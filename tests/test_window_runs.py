@@ -100,6 +100,30 @@ def test_a_large_topic_gets_more_tasks(spark, scratch, monkeypatch):
         spark.conf.unset(session._MERGED)
 
 
+@pytest.fixture
+def many_partitions(spark, monkeypatch):
+    """A session whose shuffles have more partitions than a topic of a few kilobytes needs tasks."""
+    from tagpulse import session
+
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(session, "BYTES_PER_TASK", 1000)
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    yield session
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    for name in (session._READERS, session._SHUFFLERS, session._MERGED):
+        spark.conf.unset(name)
+
+
+def test_a_large_topic_gets_more_readers_however_many_partitions_a_shuffle_has(spark, scratch, many_partitions):
+    from tagpulse.plans import messages
+    from tests.streams import event, write_batches
+
+    write_batches(scratch, [[event(str(i), "2024-01-01 00:00:01", "a ")] for i in range(12)])  # made-up photos
+    counts = messages.nonempty_tag_counts(spark, scratch)
+    assert messages.decode_messages(spark, scratch).rdd.getNumPartitions() == 12  # each file has a task
+    assert [(r["tag"], r["tag_count"]) for r in counts.collect()] == [("a", 12)] * 12
+
+
 def test_pane_counts_are_summed_up_while_they_are_read(monkeypatch):
     import pyarrow as pa
 
