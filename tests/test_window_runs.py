@@ -124,6 +124,16 @@ def test_a_large_topic_gets_more_readers_however_many_partitions_a_shuffle_has(s
     assert [(r["tag"], r["tag_count"]) for r in counts.collect()] == [("a", 12)] * 12
 
 
+def test_a_large_backfill_keeps_merged_partitions_small(spark, scratch, many_partitions):
+    from tagpulse.plans import messages
+    from tests.streams import event, write_batches
+
+    write_batches(scratch, [[event(str(i % 6), "2024-01-01 00:00:01", "a")] for i in range(12)])  # made-up photos, each sent twice
+    counts = messages.backfill_window_counts(spark, scratch, f"{scratch}/counts")
+    assert spark.conf.get(many_partitions._MERGED, None) == "1000"
+    assert [r["tag_count"] for r in counts.collect()] == [6] * 12
+
+
 def test_pane_counts_are_summed_up_while_they_are_read(monkeypatch):
     import pyarrow as pa
 
